@@ -449,11 +449,14 @@ def daily_risk_prediction(spark: SparkSession, tables_dir: str, model_dir: str |
 
 
 def approximate_climate_donors(spark: SparkSession, tables_dir: str, day=None, k: int = 3) -> DataFrame:
-    """Approximate ``k`` closest monitored municipalities in climate on the scoring day."""
+    """Approximate ``k`` closest monitored municipalities in climate.
+
+    Every municipality is described by its latest serving row up to the scoring day,
+    so the search covers all municipalities with weather this year.
+    """
     t = Tables(spark, tables_dir)
     d = _scoring_day(t) if day is None else _day(day)
-    rows = ft.serving_features(t.weather, t.municipalities, t.forecasts, t.captures, t.traps, d).where(
-        F.col("day") == d)
+    rows = ft.serving_features(t.weather, t.municipalities, t.forecasts, t.captures, t.traps, d)
     donors = cap.monitored_municipalities(t.captures, t.traps)
     return pr.climate_donors(rows, donors, k=k, exact=False)
 

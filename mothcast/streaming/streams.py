@@ -17,6 +17,7 @@ directory unless a folder is given.
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,19 +46,30 @@ def stream_root(spark: SparkSession, name: str, source: str) -> str:
     return f"{root.rstrip('/')}/streams/{name}-{tag}"
 
 
-def _source(spark: SparkSession, path: str, schema, files_per_trigger: int | None):
+def _source(spark: SparkSession, path: str, schema, files_per_trigger: int | None, name_filter: str | None = None):
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
     return reader.parquet(path)
 
 
+def table_source(tables_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file-name filter) to stream table ``name``: a folder of files, or one file."""
+    path = table_path(tables_dir, name)
+    if path.endswith(".parquet") and os.path.isfile(path):
+        return os.path.dirname(path), os.path.basename(path)
+    return path, None
+
+
 # ---------------------------------------------------------------- station responses
 
 def start_weather_stream(spark: SparkSession, source_path: str, root: str, files_per_trigger: int | None = None,
-                         available_now: bool = True):
+                         available_now: bool = True, name_filter: str | None = None):
     """Start the station-response stream; returns the two streaming queries."""
-    parsed = parse_station_payloads(_source(spark, source_path, schemas.STATION_PAYLOADS, files_per_trigger))
+    parsed = parse_station_payloads(_source(spark, source_path, schemas.STATION_PAYLOADS, files_per_trigger,
+                                            name_filter))
     quarantine = parsed.where(F.col("reason").isNotNull()).select("request_id", "station_id", "reason")
     valid = parsed.where(F.col("reason").isNull())
     per_day = valid.select(
@@ -104,9 +116,9 @@ def weather_table(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the station-response stream over the landed table and return the daily rows."""
-    source = table_path(tables_dir, "station_payloads")
-    root = root or stream_root(spark, "weather", source)
-    for q in start_weather_stream(spark, source, root):
+    source, name_filter = table_source(tables_dir, "station_payloads")
+    root = root or stream_root(spark, "weather", f"{source}/{name_filter}")
+    for q in start_weather_stream(spark, source, root, name_filter=name_filter):
         q.awaitTermination()
     return weather_table(spark, root)
 
@@ -114,8 +126,10 @@ def weather_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None
 # ---------------------------------------------------------------- forecast responses
 
 def start_forecast_stream(spark: SparkSession, source_path: str, root: str, files_per_trigger: int | None = None,
-                          available_now: bool = True):
-    parsed = parse_forecast_payloads(_source(spark, source_path, schemas.FORECAST_PAYLOADS, files_per_trigger))
+                          available_now: bool = True, name_filter: str | None = None):
+    """Start the forecast-response stream; returns the two streaming queries."""
+    parsed = parse_forecast_payloads(_source(spark, source_path, schemas.FORECAST_PAYLOADS, files_per_trigger,
+                                             name_filter))
     quarantine = parsed.where(F.col("reason").isNotNull()).select("request_id", "municipality_id", "reason")
     valid = parsed.where(F.col("reason").isNull())
     winners = valid.groupBy("municipality_id").agg(
@@ -147,9 +161,9 @@ def forecast_table(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_stream_latest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the forecast-response stream over the landed table and return the forecasts."""
-    source = table_path(tables_dir, "forecast_payloads")
-    root = root or stream_root(spark, "forecasts", source)
-    for q in start_forecast_stream(spark, source, root):
+    source, name_filter = table_source(tables_dir, "forecast_payloads")
+    root = root or stream_root(spark, "forecasts", f"{source}/{name_filter}")
+    for q in start_forecast_stream(spark, source, root, name_filter=name_filter):
         q.awaitTermination()
     return forecast_table(spark, root)
 
@@ -157,9 +171,10 @@ def forecast_stream_latest(spark: SparkSession, tables_dir: str, root: str | Non
 # ---------------------------------------------------------------- captures
 
 def start_capture_stream(spark: SparkSession, source_path: str, traps: DataFrame, root: str,
-                         files_per_trigger: int | None = None, available_now: bool = True):
+                         files_per_trigger: int | None = None, available_now: bool = True,
+                         name_filter: str | None = None):
     """Start the capture stream: store new rows, recompute the touched municipalities."""
-    src = _source(spark, source_path, schemas.CAPTURES, files_per_trigger)
+    src = _source(spark, source_path, schemas.CAPTURES, files_per_trigger, name_filter)
     store = f"{root}/store"
     out = f"{root}/pressure"
     trap_map = traps.where(F.col("municipality_id").isNotNull()).select("trap_id", "municipality_id")
@@ -188,8 +203,8 @@ def pressure_table(spark: SparkSession, root: str) -> DataFrame:
 
 def capture_stream_pressure(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the capture stream over the captures table and return pressure and labels."""
-    source = table_path(tables_dir, "captures")
-    root = root or stream_root(spark, "captures", source)
-    q = start_capture_stream(spark, source, read_table(spark, tables_dir, "traps"), root)
+    source, name_filter = table_source(tables_dir, "captures")
+    root = root or stream_root(spark, "captures", f"{source}/{name_filter}")
+    q = start_capture_stream(spark, source, read_table(spark, tables_dir, "traps"), root, name_filter=name_filter)
     q.awaitTermination()
     return pressure_table(spark, root)
