@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mothcast.functions.numeric import round_half_even
+from mothcast.functions.numeric import exact, round_exact
 from mothcast.functions.phenology import degree_days, generation, iso_week, legacy_generation
 
 TRAILING_ROWS = 7
@@ -134,11 +134,11 @@ def recent_summary(weather_days: DataFrame, municipalities: DataFrame, days: int
     frame = weather_days.join(last, "station_id").where(
         (F.col("day") > F.date_sub("last_day", days)) & (F.col("day") <= F.col("last_day")))
     summary = frame.groupBy("station_id", "last_day").agg(
-        round_half_even(F.sum(F.col("t_mean") - 10), 2).alias("heat_sum"),
-        round_half_even(F.avg("t_mean"), 2).alias("t_mean"),
-        round_half_even(F.avg("rh_mean"), 2).alias("rh_mean"),
-        round_half_even(F.avg("wind_mean"), 2).alias("wind_mean"),
-        round_half_even(F.sum("rain"), 2).alias("rain_total"),
+        round_exact(F.sum(exact(F.col("t_mean")) - 10), 2).alias("heat_sum"),
+        round_exact(F.avg(exact(F.col("t_mean"))), 2).alias("t_mean"),
+        round_exact(F.avg(exact(F.col("rh_mean"))), 2).alias("rh_mean"),
+        round_exact(F.avg(exact(F.col("wind_mean"))), 2).alias("wind_mean"),
+        round_exact(F.sum(exact(F.col("rain"))), 2).alias("rain_total"),
     )
     m = municipalities.where(F.col("station_id").isNotNull()).select("municipality_id", "station_id")
     return m.join(summary, "station_id").select(

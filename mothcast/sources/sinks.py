@@ -48,6 +48,7 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    df.sparkSession.catalog.refreshByPath(path)
 
 
 def rewrite_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
@@ -64,3 +65,4 @@ def rewrite_table(df: DataFrame, path: str, partition_by: Sequence[str] | None =
         if only_present_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+    df.sparkSession.catalog.refreshByPath(path)

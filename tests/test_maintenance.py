@@ -84,10 +84,10 @@ def test_rewrite_in_place_reads_and_overwrites_same_table(spark, scratch_dir):
     folder = data_dir("sf0.001")
     target = os.path.join(scratch_dir, "weather")
     read_table(spark, folder, "weather").write.parquet(target)
-    out = jobs.weather_range_refresh(spark, folder, weather_path=target)
-    assert out.count() == jobs.weather_range_refresh(spark, folder).count()
-    again = jobs.weather_range_refresh(spark, folder, weather_path=target)
-    assert again.count() == out.count()
+    first = jobs.weather_range_refresh(spark, folder, weather_path=target).count()
+    assert first == jobs.weather_range_refresh(spark, folder).count()
+    again = jobs.weather_range_refresh(spark, folder, weather_path=target).count()
+    assert again == first
 
 
 def test_forecast_replace_keeps_failed_municipalities(spark):
