@@ -126,3 +126,35 @@ def haversine_distances(municipalities: DataFrame, stations: DataFrame, k: int =
     return nearest_stations(municipalities, stations, k=k).select(
         "municipality_id", "station_id", "distance_km", "altitude_diff")
 
+
+
+def station_distance_audit(distances: DataFrame, municipalities: DataFrame, stations: DataFrame) -> DataFrame:
+    """Stored municipality-to-station pairs checked against coordinates and current altitudes.
+
+    For each stored pair: the stored road distance, the great-circle distance, their
+    ratio (road distance is never shorter than great-circle), the stored altitude
+    difference and the one from the current altitudes, and whether they disagree by
+    more than 1 m.
+    """
+    from mothcast.functions.geo import haversine_km
+
+    m = municipalities.select("municipality_id", F.col("lat").alias("_mlat"), F.col("lon").alias("_mlon"),
+                              F.col("altitude").alias("_malt"))
+    s = stations.select("station_id", F.col("lat").alias("_slat"), F.col("lon").alias("_slon"),
+                        F.col("altitude").alias("_salt"))
+    d = distances.dropDuplicates(["municipality_id", "station_id"])
+    j = d.join(m, "municipality_id", "left").join(s, "station_id", "left")
+    gc = haversine_km(F.col("_mlat"), F.col("_mlon"), F.col("_slat"), F.col("_slon"))
+    current = F.col("_malt") - F.col("_salt")
+    return j.select(
+        "municipality_id", "station_id", "distance_km", gc.alias("great_circle_km"),
+        F.try_divide(F.col("distance_km"), gc).alias("road_ratio"),
+        F.col("altitude_diff").alias("stored_altitude_diff"), current.alias("current_altitude_diff"),
+        (F.abs(F.col("altitude_diff") - current) > 1).alias("altitude_mismatch"))
+
+
+def capture_double_entries(captures: DataFrame) -> DataFrame:
+    """Sheets keyed more than once: the same trap, day and count under several capture ids."""
+    return captures.where(F.col("day").isNotNull() & F.col("moths").isNotNull()).groupBy(
+        "trap_id", "day", "moths").agg(F.count(F.lit(1)).alias("n_entries"), F.min("capture_id").alias("first_id"),
+                                       F.max("capture_id").alias("last_id")).where(F.col("n_entries") > 1)

@@ -215,6 +215,17 @@ def nearest_stations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     return rp.nearest_stations(t.municipalities, t.stations, k=k)
 
 
+def station_distance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored station distances against great-circle distances and current altitudes."""
+    t = Tables(spark, tables_dir)
+    return rp.station_distance_audit(t.station_distances, t.municipalities, t.stations)
+
+
+def capture_double_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture sheets keyed more than once (same trap, day and count)."""
+    return rp.capture_double_entries(Tables(spark, tables_dir).captures)
+
+
 # ---------------------------------------------------------------- phenology and climate
 
 def daily_degree_days(spark: SparkSession, tables_dir: str) -> DataFrame:

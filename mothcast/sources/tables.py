@@ -63,10 +63,11 @@ class Tables:
 def weather_days(weather: DataFrame) -> DataFrame:
     """Weather with repeated (station_id, day) rows counted once.
 
-    Repeats are exact copies, so one row per key is kept; the aggregation is a
-    partial (map-side) hash aggregate followed by one shuffle on the key.
+    Repeats are exact copies, so one row per key is kept. The rows are hash-partitioned
+    by station first: that one exchange serves the de-duplication, every window by
+    station or (station, year) and joins on station_id downstream.
     """
-    return weather.dropDuplicates(["station_id", "day"])
+    return weather.repartition("station_id").dropDuplicates(["station_id", "day"])
 
 
 def day_lit(day) -> Column:

@@ -32,6 +32,7 @@ KEYS = {
     "last_station_readings": ["station_id", "rank"], "weather_gap_report": ["station_id", "gap_start"],
     "stale_station_report": ["station_id"], "nearest_stations": ["municipality_id", "rank"],
     "feature_standardisation": ["station_id"],
+    "station_distance_audit": ["municipality_id", "station_id"], "capture_double_entries": ["trap_id", "day", "moths"],
 }
 
 ORDERED = {"trap_directory"}
