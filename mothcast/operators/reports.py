@@ -158,3 +158,8 @@ def capture_double_entries(captures: DataFrame) -> DataFrame:
     return captures.where(F.col("day").isNotNull() & F.col("moths").isNotNull()).groupBy(
         "trap_id", "day", "moths").agg(F.count(F.lit(1)).alias("n_entries"), F.min("capture_id").alias("first_id"),
                                        F.max("capture_id").alias("last_id")).where(F.col("n_entries") > 1)
+
+
+def station_lookup(stations: DataFrame, station_ids: DataFrame) -> DataFrame:
+    """Stations whose id is in ``station_ids`` (a one-column frame ``station_id``)."""
+    return stations.join(station_ids.select("station_id").distinct(), "station_id", "left_semi")
