@@ -451,6 +451,7 @@ def daily_risk_prediction(spark: SparkSession, tables_dir: str, model_dir: str |
     d = None if day is None else _day(day)
     out = pr.predict_day(t.weather, t.municipalities, t.forecasts, t.captures, t.traps, model_dir, d)
     if predictions_path is not None:
+        out = sinks.materialise(out, "predictions-batch")
         stored = spark.read.parquet(predictions_path)
         first = out.select("day").first()
         if first is not None:
