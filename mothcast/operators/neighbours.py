@@ -8,8 +8,9 @@ offsets inside each chunk with an ordinary window, and fetches the few rows that
 chunk boundary from a small per-chunk summary:
 
 1. window per (series, chunk): position, chunk size, in-chunk lags and leads;
-2. per chunk, its first ``after`` and last ``before`` rows (at most ``before + after``
-   structs per chunk, a bounded ``collect_list``);
+2. per chunk, its first ``after`` and last ``before`` rows, taken with per-chunk top-k
+   windows that Spark limits inside each task before the shuffle (a bounded
+   ``collect_list`` of at most ``before + after`` structs per chunk);
 3. a window over the summaries (one row per chunk, bounded by calendar days) gathers
    the boundary rows of the ``before`` preceding and ``after`` following chunks;
 4. a join on (series, chunk) attaches them back; no exchange is needed on the big side,
@@ -27,6 +28,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _chunk_edges(df: DataFrame, keys: list[str], order: Sequence[str], value: Column, before: int,
+                 after: int) -> DataFrame:
+    """Per chunk: its first ``after`` values (``_head``) and last ``before`` values (``_tail``), in order.
+
+    Each side is a ``row_number() <= k`` filter, which Spark plans as a WindowGroupLimit:
+    every task keeps at most k rows per chunk before the shuffle, so this branch moves
+    a few rows per chunk instead of the whole input.
+    """
+    def edge(k: int, descending: bool, name: str) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() if descending else F.col(c).asc() for c in order])
+        ranked = df.select(*keys, value.alias("_v"), *order).withColumn("_r", F.row_number().over(w))
+        kept = ranked.where(F.col("_r") <= k)
+        sign = -1 if descending else 1
+        grouped = kept.groupBy(*keys).agg(
+            F.array_sort(F.collect_list(F.struct((F.col("_r") * sign).alias("p"), F.col("_v").alias("v")))).alias(name))
+        return grouped.select(*keys, F.transform(name, lambda x: x["v"]).alias(name))
+
+    sides = []
+    if after:
+        sides.append(edge(after, False, "_head"))
+    if before:
+        sides.append(edge(before, True, "_tail"))
+    out = sides[0]
+    for other in sides[1:]:
+        out = out.join(other, keys)
+    return out
+
+
 def with_neighbours(df: DataFrame, series: Sequence[str], chunk: str, order: Sequence[str],
                     value: Column, before: int, after: int, prefix: str = "nb") -> DataFrame:
     """Attach the ``before`` preceding and ``after`` following rows' ``value``.
@@ -53,19 +82,9 @@ def with_neighbours(df: DataFrame, series: Sequence[str], chunk: str, order: Seq
         base = base.withColumn(f"_lead{j}", F.lead(v, j).over(in_chunk))
 
     pos, cnt = F.col("_pos"), F.col("_cnt")
-    is_tail = pos > cnt - before
-    is_head = pos <= after
-    summary = (
-        base.where(is_tail | is_head)
-        .groupBy(*keys)
-        .agg(
-            F.array_sort(F.collect_list(F.when(is_tail, F.struct(pos.alias("p"), F.col(v).alias("v"))))).alias("_tail"),
-            F.array_sort(F.collect_list(F.when(is_head, F.struct(pos.alias("p"), F.col(v).alias("v"))))).alias("_head"),
-        )
-        .select(*keys,
-                F.transform("_tail", lambda s: s["v"]).alias("_tail"),
-                F.transform("_head", lambda s: s["v"]).alias("_head"))
-    )
+    if not before and not after:
+        return base.drop("_pos", "_cnt")
+    summary = _chunk_edges(df, keys, list(order), value, before, after)
     across = Window.partitionBy(*series).orderBy(chunk)
     halo_cols = []
     if before:
@@ -74,8 +93,6 @@ def with_neighbours(df: DataFrame, series: Sequence[str], chunk: str, order: Seq
     if after:
         later = F.flatten(F.collect_list("_head").over(across.rowsBetween(1, after)))
         halo_cols.append(F.slice(later, 1, after).alias("_after"))
-    if not halo_cols:
-        return base.drop("_pos", "_cnt")
     halos = summary.select(*keys, *halo_cols)
 
     joined = base.join(halos, keys, "inner")
