@@ -6,8 +6,9 @@
   after a newer one changes nothing, and a restart resumes from the committed state.
   Each trigger's changed (station, day) rows are pivoted and written to a changelog.
 * Forecast responses: the same with one winner per municipality.
-* Captures: each batch is appended to a capture store, and the pressure and labels of
-  the municipalities it touched are recomputed over their whole series.
+* Captures: each batch is appended to a capture store; pressure and labels are
+  recomputed only for the capture days within 3 capture days of a new row, the only
+  ones a late row can change, with 6 capture days of context on each side.
 
 Invalid responses go to a quarantine table through an exactly-once file sink.
 Everything is kept under one folder per stream inside the session's checkpoint
@@ -19,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mothcast import schemas
@@ -36,6 +37,9 @@ WEATHER_SCHEMA = "station_id bigint, day date, " + ", ".join(f"{m} double" for m
 FORECAST_SCHEMA = "municipality_id bigint, day date, " + ", ".join(
     f"{m} double" for m in schemas.FORECAST_MEASURES) + ", batch_id int"
 FORECAST_VERSION_SCHEMA = "municipality_id bigint, request_id bigint, batch_id int"
+# Capture days around a new row whose pressure or label can change, and the context they need.
+AFFECTED = 3
+CONTEXT = 6
 PRESSURE_SCHEMA = "capture_id bigint, municipality_id bigint, day date, pressure int, label int, batch_id int"
 
 
@@ -181,13 +185,24 @@ def start_capture_stream(spark: SparkSession, source_path: str, traps: DataFrame
 
     def process(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch.select("capture_id", "trap_id", "day", "moths"), store, batch_id)
-        all_rows = changelog.read_batches(spark, store).where(F.col("batch_id") <= batch_id).drop("batch_id") \
-            .dropDuplicates(["capture_id"])
-        touched = spark.read.parquet(f"{store}/batch_id={int(batch_id)}").join(trap_map, "trap_id") \
-            .select("municipality_id").distinct()
-        in_scope = all_rows.join(trap_map, "trap_id").join(touched, "municipality_id", "left_semi") \
+        stored = changelog.read_batches(spark, store).where(F.col("batch_id") <= batch_id).drop("batch_id") \
+            .dropDuplicates(["capture_id"]).join(trap_map, "trap_id").where(F.col("day").isNotNull())
+        new = spark.read.parquet(f"{store}/batch_id={int(batch_id)}").join(trap_map, "trap_id") \
+            .where(F.col("day").isNotNull())
+        # A new row changes pressure and labels at most 3 rows away; each day holds at least one
+        # row, so the days within 3 capture days are recomputed with 6 days of context around.
+        days = stored.select("municipality_id", "day").distinct().withColumn(
+            "_i", F.row_number().over(Window.partitionBy("municipality_id").orderBy("day")))
+        touched = new.select("municipality_id", "day").distinct().join(days, ["municipality_id", "day"])
+        reach = touched.select("municipality_id", "_i", F.explode(F.sequence(F.lit(-CONTEXT), F.lit(CONTEXT)))
+                               .alias("_off")).select("municipality_id", (F.col("_i") + F.col("_off")).alias("_i"),
+                                                      (F.abs("_off") <= AFFECTED).alias("_emit"))
+        scope = days.join(reach, ["municipality_id", "_i"]).groupBy("municipality_id", "day").agg(
+            F.max("_emit").alias("_emit"))
+        rows = stored.join(scope.select("municipality_id", "day"), ["municipality_id", "day"], "left_semi") \
             .select("capture_id", "trap_id", "day", "moths")
-        series = cap.capture_series(in_scope, traps)
+        series = cap.capture_series(rows, traps).join(
+            scope.where("_emit").select("municipality_id", "day"), ["municipality_id", "day"], "left_semi")
         changelog.write_batch(series.select("capture_id", "municipality_id", "day", "pressure", "label"), out,
                               batch_id)
 
