@@ -1,5 +1,4 @@
 import datetime
-import json
 import os
 
 from pyspark.sql import functions as F
@@ -7,8 +6,6 @@ from pyspark.sql import functions as F
 from mothcast import schemas
 from mothcast.operators import maintenance as mt
 from mothcast.plans import jobs
-from mothcast.sources import sinks
-from mothcast.sources.station_payloads import ingest_station_payloads
 from mothcast.sources.tables import read_table
 from tests.conftest import data_dir
 
