@@ -81,38 +81,37 @@ def leading_means(weather_days: DataFrame, measures=TRAILING_MEASURES, rows: int
         *[F.coalesce(F.lead(f"_tr_{m}", rows - 1).over(w), F.lit(0.0)).alias(f"{m}{suffix}") for m in measures])
 
 
-def _masked_mean(frame: Window, anchor_back: int) -> Column:
-    """Mean of acc_dd over ``frame``, counting rows of another generation as 0.
-
-    The generation compared is the one of the row dated exactly ``anchor_back`` days
-    back; with no such row nothing is masked. The frame holds at most one row per day,
-    so the collected list is bounded by the frame width.
-    """
-    anchor = F.first("generation").over(
-        Window.partitionBy("station_id").orderBy(F.unix_date("day")).rangeBetween(-anchor_back, -anchor_back))
-    items = F.collect_list(F.struct(F.col("generation").alias("g"), F.col("acc10").alias("a"))).over(frame)
-    masked = F.aggregate(items, F.lit(0).cast("long"),
-                         lambda acc, x: acc + F.when(anchor.isNull() | (x["g"] == anchor), x["a"]).otherwise(0))
-    n = F.size(items)
-    return F.when(n > 0, masked / (n * F.lit(10.0)))
-
-
-def life_stage_means(pheno: DataFrame, frames=LIFE_STAGE_FRAMES, anchored_on: str | None = None) -> DataFrame:
+def life_stage_means(pheno: DataFrame, frames=LIFE_STAGE_FRAMES) -> DataFrame:
     """Means over calendar frames [d - a, d - b] for each row (acc_dd masked to one generation).
 
     Adds acc_dd_F, t_mean_F, radiation_F, rh_mean_F for each frame suffix F. The frame
-    is a range frame over calendar days, so missing days shrink it.
+    is a range frame over calendar days, so missing days shrink it. In the acc_dd mean,
+    rows whose generation differs from that of the row dated exactly d - b add 0 but
+    still count in the divisor; with no row on d - b nothing is masked.
+
+    The masked sum needs no per-row list: the sum over same-generation rows of
+    [d - a, d - b] is the running same-generation sum over ``a - b`` days that ends at
+    the row dated d - b, i.e. a range window partitioned by (station, generation), read
+    back from that row with a one-day range frame. All windows share the hash
+    partitioning by station.
     """
+    by_day = _by_station_days()
     out = pheno
     for suffix, (a, b) in frames.items():
-        frame = _by_station_days().rangeBetween(-a, -b)
+        same_gen = Window.partitionBy("station_id", "generation").orderBy(F.unix_date("day")) \
+            .rangeBetween(-(a - b), 0)
+        out = out.withColumn("_gen_sum", F.sum("acc10").over(same_gen))
+        frame = by_day.rangeBetween(-a, -b)
+        anchor_sum = F.first("_gen_sum").over(by_day.rangeBetween(-b, -b))
+        n = F.count("acc10").over(frame)
+        masked = F.coalesce(anchor_sum, F.sum("acc10").over(frame))
         out = out.select(
             "*",
-            _masked_mean(frame, b).alias(f"acc_dd_{suffix}"),
+            F.when(n > 0, masked / (n * F.lit(10.0))).alias(f"acc_dd_{suffix}"),
             F.avg("t_mean").over(frame).alias(f"t_mean_{suffix}"),
             F.avg("radiation").over(frame).alias(f"radiation_{suffix}"),
             F.avg("rh_mean").over(frame).alias(f"rh_mean_{suffix}"),
-        )
+        ).drop("_gen_sum")
     return out
 
 
