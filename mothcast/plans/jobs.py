@@ -423,6 +423,23 @@ def model_training(spark: SparkSession, tables_dir: str, model_dir: str | None =
     return risk_model.train(training, _run_day(t, run_day), model_dir, seed=seed)
 
 
+def model_evaluation(spark: SparkSession, tables_dir: str, cutoff=None, model_dir: str | None = None,
+                     seed: int = 42) -> DataFrame:
+    """Hold-out check of the risk model split by time.
+
+    ``cutoff`` defaults to 1 January of the latest season in the training table, so the
+    model is fitted on earlier seasons and judged on the latest one. The evaluation
+    model is kept apart from the production model.
+    """
+    t = Tables(spark, tables_dir)
+    training = ft.training_set(t.weather, t.municipalities, t.captures, t.traps)
+    if cutoff is None:
+        latest = training.agg(F.max("day").alias("d")).first()["d"]
+        cutoff = f"{latest.year}-01-01"
+    model_dir = model_dir or default_model_dir(spark, tables_dir) + "-evaluation"
+    return risk_model.evaluate(training, _day(cutoff), model_dir, seed=seed)
+
+
 def _ensure_model(spark: SparkSession, tables_dir: str, model_dir: str | None) -> str:
     model_dir = model_dir or default_model_dir(spark, tables_dir)
     try:
