@@ -428,7 +428,7 @@ def model_evaluation(spark: SparkSession, tables_dir: str, cutoff=None, model_di
     """Hold-out check of the risk model split by time.
 
     ``cutoff`` defaults to 1 January of the latest season in the training table, so the
-    model is fitted on earlier seasons and judged on the latest one. The evaluation
+    model is fitted on earlier seasons and scored on the latest one. The evaluation
     model is kept apart from the production model.
     """
     t = Tables(spark, tables_dir)
