@@ -37,17 +37,17 @@ def shuffled(index: Column, size: Column, *seed: Column) -> Column:
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """One row per row of ``documents``: row_id, row_key, doc_id, source, size in words, and start in its source.
+    """One row per row of ``documents``: row_id, row_key, doc_id, name (of its source), size in words, and start in its source.
 
-    The words of a source form one stream, in the order of a hash. ``source`` is '=' and the name, or '~' for null,
-    which sorts last only through ``source_rank``.
+    The words of a source form one stream, in an order that depends on the rows alone. ``name`` is '=' and the source, or '~'
+    for null.
     """
     sized = documents.select(
         F.monotonically_increasing_id().alias("row_id"), row_key("doc_id", "text").alias("row_key"), "doc_id", "source",
         F.size(word_array(F.col("text"))).cast("long").alias("size")).checkpoint()
-    group = F.pmod(F.xxhash64("row_id", "doc_id"), F.lit(GROUPS)).alias("part")
+    group = F.pmod(F.xxhash64("row_key"), F.lit(GROUPS))
     named = sized.withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit("~"))).withColumn("part", group)
-    inner = Window.partitionBy("name", "part").orderBy("row_id").rowsBetween(Window.unboundedPreceding, 0)
+    inner = Window.partitionBy("name", "part").orderBy("row_key", "row_id").rowsBetween(Window.unboundedPreceding, 0)
     outer = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
     parts = (named.groupBy("name", "part").agg(F.sum("size").alias("words"))
              .select("name", "part", (F.sum("words").over(outer) - F.col("words")).alias("before")))
