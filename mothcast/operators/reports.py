@@ -163,3 +163,22 @@ def capture_double_entries(captures: DataFrame) -> DataFrame:
 def station_lookup(stations: DataFrame, station_ids: DataFrame) -> DataFrame:
     """Stations whose id is in ``station_ids`` (a one-column frame ``station_id``)."""
     return stations.join(station_ids.select("station_id").distinct(), "station_id", "left_semi")
+
+
+def capture_typing_slips(captures: DataFrame) -> DataFrame:
+    """Counts between 5 and 20 times the usual one, at least 10: probably a digit too many.
+
+    The usual count is the mean of the trap's counts on the two capture days before and the two after, taken as 1 if it
+    is lower. Counts of the same day are left out, so a sheet keyed twice does not hide a slip. The comparison is in whole
+    numbers. Days are summed first, so the windows run over one row per trap and day.
+    """
+    counted = captures.where(F.col("day").isNotNull() & F.col("moths").isNotNull())
+    days = counted.groupBy("trap_id", "day").agg(F.sum("moths").alias("s"), F.count(F.lit(1)).alias("n"))
+    series = Window.partitionBy("trap_id").orderBy("day")
+    around = lambda c: (F.coalesce(F.sum(c).over(series.rowsBetween(-2, -1)), F.lit(0))
+                        + F.coalesce(F.sum(c).over(series.rowsBetween(1, 2)), F.lit(0)))
+    usual = days.select("trap_id", "day", around("s").alias("total"), around("n").alias("counts")).where("counts > 0")
+    level = F.greatest("total", "counts")
+    return (counted.where("moths >= 10").join(usual, ["trap_id", "day"])
+            .where((5 * level <= F.col("moths") * F.col("counts")) & (F.col("moths") * F.col("counts") <= 20 * level))
+            .select("capture_id", "trap_id", "day", "moths", (F.col("total") / F.col("counts")).alias("usual")))

@@ -293,19 +293,29 @@ def feature_standardisation(spark: SparkSession, tables_dir: str, day="2024-07-0
 
 # ---------------------------------------------------------------- ingestion and table changes
 
-def station_payload_ingest(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Daily weather rows parsed from the landed station responses."""
+def _quarantine(rejected: DataFrame, path: str | None, table_path: str | None) -> None:
+    """Keep rejected responses, each once, in ``path`` or else beside the table that the others go to."""
+    path = path or (f"{table_path.rstrip('/')}.quarantine" if table_path else None)
+    if path:
+        sinks.append_new(rejected, path, "request_id")
+
+
+def station_payload_ingest(spark: SparkSession, tables_dir: str, batch_path: str | None = None,
+                           quarantine_path: str | None = None) -> DataFrame:
+    """Daily weather rows parsed from the landed station responses, written to ``batch_path`` if given."""
     ing = ingest_station_payloads(Tables(spark, tables_dir).station_payloads)
-    if quarantine_path:
-        sinks.append_table(ing.quarantine, quarantine_path)
-    return ing.daily
+    _quarantine(ing.quarantine, quarantine_path, batch_path)
+    if batch_path is None:
+        return ing.daily
+    sinks.settle(spark, batch_path)
+    sinks.rewrite_table(ing.daily, batch_path)
+    return spark.read.parquet(batch_path)
 
 
 def forecast_payload_ingest(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Daily forecast rows of each municipality's latest valid response."""
     ing = ingest_forecast_payloads(Tables(spark, tables_dir).forecast_payloads)
-    if quarantine_path:
-        sinks.append_table(ing.quarantine, quarantine_path)
+    _quarantine(ing.quarantine, quarantine_path, None)
     return ing.daily
 
 
@@ -313,19 +323,17 @@ def incremental_weather_load(spark: SparkSession, tables_dir: str, run_day=None,
                              weather_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
     """The weather table after appending each station's new days up to run day - 1.
 
-    With ``weather_path`` the new rows are appended there; the batch is relative to the
-    stored table, so a rerun or a restart appends nothing twice.
+    With ``weather_path`` the new rows are appended there. The batch is relative to the stored table, and what a
+    stopped run had staged gets in first, so a rerun or a restart appends nothing twice and loses nothing.
     """
     t = Tables(spark, tables_dir)
     ing = ingest_station_payloads(t.station_payloads)
-    stored = t.weather if weather_path is None else spark.read.parquet(weather_path)
+    stored = t.weather if weather_path is None else sinks.read_settled(spark, weather_path)
     run = _run_day(t, run_day)
     if weather_path is not None:
         batch = mt.new_weather_rows(stored, ing.daily, t.stations, run, _day(start_day))
-        batch = sinks.materialise(batch, "weather-batch")
+        _quarantine(ing.quarantine, quarantine_path, weather_path)
         sinks.append_table(batch, weather_path)
-        if quarantine_path:
-            sinks.append_table(ing.quarantine, quarantine_path)
         return spark.read.parquet(weather_path)
     return mt.incremental_load(stored, ing.daily, t.stations, run, _day(start_day))
 
@@ -338,7 +346,7 @@ def weather_range_refresh(spark: SparkSession, tables_dir: str, ranges: DataFram
     re-fetch stored days. With ``weather_path`` the table there is rewritten in place.
     """
     t = Tables(spark, tables_dir)
-    stored = t.weather if weather_path is None else spark.read.parquet(weather_path)
+    stored = t.weather if weather_path is None else sinks.read_settled(spark, weather_path)
     if ranges is None:
         ranges = mt.repair_ranges(t.station_payloads, stored)
     out = mt.refresh_ranges(stored, ingest_station_payloads(t.station_payloads).daily, ranges)
@@ -355,7 +363,7 @@ def weather_range_delete(spark: SparkSession, tables_dir: str, station_id=None,
     Defaults remove the first 30 stored days of the station with the smallest id.
     """
     t = Tables(spark, tables_dir)
-    stored = t.weather if weather_path is None else spark.read.parquet(weather_path)
+    stored = t.weather if weather_path is None else sinks.read_settled(spark, weather_path)
     if station_id is None:
         first = stored.groupBy("station_id").agg(F.min("day").alias("d")).orderBy("station_id").first()
         station_id, first_day = first["station_id"], first["d"]
@@ -371,17 +379,47 @@ def forecast_replace(spark: SparkSession, tables_dir: str, forecasts_path: str |
                      quarantine_path: str | None = None) -> DataFrame:
     """The forecast table with each municipality's rows replaced by its latest valid response."""
     t = Tables(spark, tables_dir)
-    stored = t.forecasts if forecasts_path is None else spark.read.parquet(forecasts_path)
+    stored = t.forecasts if forecasts_path is None else sinks.read_settled(spark, forecasts_path)
     ing = ingest_forecast_payloads(t.forecast_payloads)
     out = mt.replace_forecasts(stored, ing.daily)
     if forecasts_path is not None:
+        _quarantine(ing.quarantine, quarantine_path, forecasts_path)
         sinks.rewrite_table(out, forecasts_path)
-        if quarantine_path:
-            sinks.append_table(ing.quarantine, quarantine_path)
         return spark.read.parquet(forecasts_path)
     return out
 
 
+def capture_insert(spark: SparkSession, tables_dir: str, batch: DataFrame, captures_path: str | None = None) -> DataFrame:
+    """The captures table with ``batch`` (trap_id, day, moths) added under new ids; ``captures_path`` gets only the new rows."""
+    stored = Tables(spark, tables_dir).captures if captures_path is None else sinks.read_settled(spark, captures_path)
+    new = mt.numbered_captures(stored, batch)
+    if captures_path is None:
+        return stored.select(*new.columns).unionByName(new)
+    sinks.append_table(new, captures_path)
+    return spark.read.parquet(captures_path)
+
+
+def capture_delete(spark: SparkSession, tables_dir: str, ids: DataFrame, captures_path: str | None = None) -> DataFrame:
+    """The captures table without the rows of ``ids`` (capture_id); the table at ``captures_path`` is rewritten if given."""
+    stored = Tables(spark, tables_dir).captures if captures_path is None else sinks.read_settled(spark, captures_path)
+    out = mt.delete_captures(stored, ids)
+    if captures_path is None:
+        return out
+    sinks.rewrite_table(out, captures_path)
+    return spark.read.parquet(captures_path)
+
+
+def station_lookup(spark: SparkSession, tables_dir: str, station_ids: DataFrame | None = None) -> DataFrame:
+    """The stations of ``station_ids`` (station_id), by default of all that responses have landed for."""
+    t = Tables(spark, tables_dir)
+    return rp.station_lookup(t.stations, t.station_payloads if station_ids is None else station_ids)
+
+
+def capture_typing_slips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures about ten times as large as their trap's counts around them, for review."""
+    return rp.capture_typing_slips(Tables(spark, tables_dir).captures)
+
+
 # ---------------------------------------------------------------- training and prediction
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,9 +480,7 @@ def model_evaluation(spark: SparkSession, tables_dir: str, cutoff=None, model_di
 
 def _ensure_model(spark: SparkSession, tables_dir: str, model_dir: str | None) -> str:
     model_dir = model_dir or default_model_dir(spark, tables_dir)
-    try:
-        risk_model.load(spark, model_dir)
-    except Exception:
+    if not risk_model.exists(spark, model_dir):
         model_training(spark, tables_dir, model_dir=model_dir)
     return model_dir
 
@@ -465,15 +501,12 @@ def daily_risk_prediction(spark: SparkSession, tables_dir: str, model_dir: str |
     """
     model_dir = _ensure_model(spark, tables_dir, model_dir)
     t = Tables(spark, tables_dir)
-    d = None if day is None else _day(day)
+    d = _scoring_day(t) if day is None else _day(day)
     out = pr.predict_day(t.weather, t.municipalities, t.forecasts, t.captures, t.traps, model_dir, d)
     if predictions_path is not None:
         out = sinks.materialise(out, "predictions-batch")
-        stored = spark.read.parquet(predictions_path)
-        first = out.select("day").first()
-        if first is not None:
-            new_table = mt.replace_predictions(stored, day_lit(first["day"]), out.drop("day"))
-            sinks.rewrite_table(new_table, predictions_path)
+        stored = sinks.read_settled(spark, predictions_path)
+        sinks.rewrite_table(mt.replace_predictions(stored, d, out.drop("day")), predictions_path)
     return out
 
 

@@ -7,21 +7,18 @@ the scan, and NaN measurements are turned into SQL NULL on entry.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mothcast import schemas
+from mothcast.sources.sinks import path_exists
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
-    candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+    path = f"{root.rstrip('/')}/{name}"
+    return f"{path}.parquet" if path_exists(spark, f"{path}.parquet") else path
 
 
 def _null_nan(df: DataFrame) -> DataFrame:
@@ -38,7 +35,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` with its declared schema; doubles have NaN as NULL."""
     schema = schemas.TABLES.get(name)
     reader = spark.read
-    df = reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(spark, root, name))
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return _null_nan(df)

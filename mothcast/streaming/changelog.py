@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mothcast.sources.sinks import path_exists
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's changed rows, replacing a previous attempt of the same batch."""
@@ -19,15 +21,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        return reader.option("basePath", path).parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    """All batches in ``path``. With a ``schema``, a changelog that has no batch yet is an empty table."""
+    if schema is None:
+        return spark.read.option("basePath", path).parquet(path)
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

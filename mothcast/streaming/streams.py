@@ -18,7 +18,6 @@ directory unless a folder is given.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,11 +58,11 @@ def _source(spark: SparkSession, path: str, schema, files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def table_source(tables_dir: str, name: str) -> tuple[str, str | None]:
+def table_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
     """(folder, file-name filter) to stream table ``name``: a folder of files, or one file."""
-    path = table_path(tables_dir, name)
-    if path.endswith(".parquet") and os.path.isfile(path):
-        return os.path.dirname(path), os.path.basename(path)
+    path = table_path(spark, tables_dir, name)
+    if sinks.is_file(spark, path):
+        return tuple(path.rsplit("/", 1))
     return path, None
 
 
@@ -120,7 +119,7 @@ def weather_table(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_stream_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the station-response stream over the landed table and return the daily rows."""
-    source, name_filter = table_source(tables_dir, "station_payloads")
+    source, name_filter = table_source(spark, tables_dir, "station_payloads")
     root = root or stream_root(spark, "weather", f"{source}/{name_filter}")
     for q in start_weather_stream(spark, source, root, name_filter=name_filter):
         q.awaitTermination()
@@ -165,7 +164,7 @@ def forecast_table(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_stream_latest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the forecast-response stream over the landed table and return the forecasts."""
-    source, name_filter = table_source(tables_dir, "forecast_payloads")
+    source, name_filter = table_source(spark, tables_dir, "forecast_payloads")
     root = root or stream_root(spark, "forecasts", f"{source}/{name_filter}")
     for q in start_forecast_stream(spark, source, root, name_filter=name_filter):
         q.awaitTermination()
@@ -218,7 +217,7 @@ def pressure_table(spark: SparkSession, root: str) -> DataFrame:
 
 def capture_stream_pressure(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the capture stream over the captures table and return pressure and labels."""
-    source, name_filter = table_source(tables_dir, "captures")
+    source, name_filter = table_source(spark, tables_dir, "captures")
     root = root or stream_root(spark, "captures", f"{source}/{name_filter}")
     q = start_capture_stream(spark, source, read_table(spark, tables_dir, "traps"), root, name_filter=name_filter)
     q.awaitTermination()
