@@ -95,7 +95,7 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
                      F.least(F.ceil(F.col("high") - 0.5), "slots").alias("to"))
              .where("to > from and blocks > 0"))
     runs = (drawn.withColumn("first", F.explode(F.sequence("from", F.col("to") - 1, F.lit(RUN).cast("long"))))
-            .repartition("name", "first"))
+            .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name", "first"))
     each = runs.withColumn("k", F.explode(F.sequence("first", F.least(F.col("first") + RUN, "to") - 1)))
     place = shuffled(F.col("k"), F.col("slots"), F.lit(11))
     turn = F.col("k") - F.col("from")
@@ -114,7 +114,8 @@ def plan_mix(measured: DataFrame, targets: DataFrame, block_words: int = BLOCK_W
     high = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     spans = (measured.where("size > 0").withColumn("block", F.explode(blocks))
              .select("name", "block", "row_id", "row_key", "doc_id", low.alias("part"), (low - F.col("start")).alias("first_word"), (high - low).alias("n_words")))
-    return draw_blocks(targets, block_words).join(spans, ["name", "block"])
+    # Spark takes the slots for a small table, as they grow out of a few rows; the hint keeps it from broadcasting them
+    return draw_blocks(targets, block_words).hint("merge").join(spans, ["name", "block"])
 
 
 def words_taken(documents: DataFrame) -> DataFrame:
