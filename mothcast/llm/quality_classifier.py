@@ -136,7 +136,7 @@ def fit(labelled: DataFrame) -> Model:
 
     share = min(1.0, FIT_TEXTS / (good + bad))
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    fitted = (drawn.select(F.col("text").cast("binary").alias("text"), "label").coalesce(1)
+    fitted = (drawn.select(F.col("text").cast("binary").alias("text"), "label").repartition(1)
               .mapInPandas(learn, "weights binary, slope double, offset double").collect())
     if not fitted:
         return constant
@@ -154,7 +154,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("doc_id is not null and quality in (0, 1)").where(~held_out)
     taught = (documents.where("doc_id is not null").where(~held_out)
               .select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-              .join(known.select("doc_id", F.col("quality").cast("int").alias("label")), "doc_id")
+              .join(known.select("doc_id", F.col("quality").cast("int").alias("label")).hint("merge"), "doc_id")
               .select("text", "label"))
     rows = documents.select("doc_id", "text", held_out.alias("held_out"))
     return map_texts(rows, "text", fit(taught), "score double, predicted int")
