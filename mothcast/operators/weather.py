@@ -119,8 +119,7 @@ def municipality_weather(weather_days: DataFrame, municipalities: DataFrame,
                          measures=("t_max", "t_mean", "t_min", "rh_mean", "rain", "radiation", "wind_mean")) -> DataFrame:
     """Each municipality's reference-station series with the municipality's altitude.
 
-    A station serves many municipalities; the join fans each station row out to them
-    and AQE splits a station with very many municipalities (skew join).
+    A station serves many municipalities; the join fans each station row out to them.
     """
     m = municipalities.where(F.col("station_id").isNotNull()).select("municipality_id", "altitude", "station_id")
     return weather_days.join(m, "station_id").select(
