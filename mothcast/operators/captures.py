@@ -9,6 +9,8 @@ municipality or trap is spread over as many tasks as it has days.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,8 +102,13 @@ def worst_trap_per_day(series: DataFrame) -> DataFrame:
     )
 
 
-def capture_lags(per_day: DataFrame, n: int = LAG_DAYS, absent=0) -> DataFrame:
-    """lag_1 .. lag_n: the day's largest count and those of the n - 1 earlier capture days.
+def largest_per_day(captures: DataFrame, traps: DataFrame) -> DataFrame:
+    """Per (municipality, day): the largest count. It needs no neighbouring rows, so it is one aggregation."""
+    return capture_rows(captures, traps).groupBy("municipality_id", "day").agg(F.max("moths").alias("moths"))
+
+
+def capture_lags(per_day: DataFrame, n: int = LAG_DAYS, absent=0, keep: Sequence[str] = ()) -> DataFrame:
+    """lag_1 .. lag_n: the day's largest count and those of the n - 1 earlier capture days, after the columns ``keep``.
 
     The per-day series has one row per municipality and capture day, so its length is
     bounded by the calendar and a window by municipality is safe.
@@ -110,11 +117,11 @@ def capture_lags(per_day: DataFrame, n: int = LAG_DAYS, absent=0) -> DataFrame:
     cols = [F.coalesce(F.lag("moths", i - 1).over(w), F.lit(absent).cast("long")).alias(f"lag_{i}")
             if absent is not None else F.lag("moths", i - 1).over(w).alias(f"lag_{i}")
             for i in range(1, n + 1)]
-    return per_day.select("municipality_id", "day", *cols)
+    return per_day.select("municipality_id", "day", *keep, *cols)
 
 
-def label_lags(per_day: DataFrame, offsets=((5, 4), (8, 7))) -> DataFrame:
-    """Legacy label lags: label_5 / label_8, 0 unless the guard day (4 / 7 back) is in the same year."""
+def label_lags(per_day: DataFrame, offsets=((5, 4), (8, 7)), keep: Sequence[str] = ()) -> DataFrame:
+    """Legacy label lags: label_5 / label_8, 0 unless the guard day (4 / 7 back) is in the same year; after ``keep``."""
     w = Window.partitionBy("municipality_id").orderBy("day")
     cols = []
     for back, guard in offsets:
@@ -122,7 +129,7 @@ def label_lags(per_day: DataFrame, offsets=((5, 4), (8, 7))) -> DataFrame:
         src = F.lag("label", back).over(w)
         ok = guard_year.isNotNull() & (guard_year == F.col("year")) & src.isNotNull()
         cols.append(F.when(ok, src).otherwise(F.lit(0)).cast("int").alias(f"label_{back}"))
-    return per_day.select("municipality_id", "day", *cols)
+    return per_day.select("municipality_id", "day", *keep, *cols)
 
 
 def mean_captures_by_day(captures: DataFrame, traps: DataFrame) -> DataFrame:
@@ -152,8 +159,7 @@ def recent_detection(captures: DataFrame, traps: DataFrame, day: Column, days: i
     Only per-day maxima are needed, so this is one aggregation and a per-municipality
     top-``days`` (limited inside each task before the shuffle), not the whole series.
     """
-    rows = capture_rows(captures.where(F.col("day") <= day), traps)
-    per_day = rows.groupBy("municipality_id", "day").agg(F.max("moths").alias("moths"))
+    per_day = largest_per_day(captures.where(F.col("day") <= day), traps)
     w = Window.partitionBy("municipality_id").orderBy(F.col("day").desc())
     last = per_day.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= days)
     total = F.sum(F.coalesce(F.col("moths"), F.lit(0)))

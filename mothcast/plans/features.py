@@ -8,7 +8,7 @@ capture series and attached with the bounded as-of join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mothcast.operators import captures as cap
@@ -45,22 +45,15 @@ SERVING_COLUMNS = (
 
 def station_features(weather: DataFrame) -> DataFrame:
     """Phenology, 7-row trailing and leading means and life-stage means per station and day."""
-    days = weather_days(weather)
-    pheno = wx.phenology(days)
-    trailing = wx.trailing_means(pheno, measures=CLIMATE_MEANS, suffix="")
-    leading = wx.leading_means(
-        pheno.select("station_id", "day", *CLIMATE_MEANS), measures=CLIMATE_MEANS, suffix="_p"
-    ).drop(*CLIMATE_MEANS)
-    stages = wx.life_stage_means(pheno).select("station_id", "day", *LIFE_STAGE)
-    return trailing.join(leading, ["station_id", "day"]).join(stages, ["station_id", "day"])
+    staged = wx.life_stage_means(wx.phenology(weather_days(weather)))
+    # the trailing means take the names of the measures, so they come last
+    return wx.trailing_means(wx.leading_means(staged, measures=CLIMATE_MEANS), measures=CLIMATE_MEANS, suffix="")
 
 
 def trap_features(captures: DataFrame, traps: DataFrame) -> DataFrame:
-    """Per (municipality, capture day): label, pressure, largest count and lags 1-6 (absent = 0)."""
-    series = cap.capture_series(captures, traps)
-    per_day = cap.worst_trap_per_day(series)
-    lags = cap.capture_lags(per_day)
-    return per_day.join(lags, ["municipality_id", "day"])
+    """Per (municipality, capture day): label, pressure and lags 1-6 of the largest count (absent = 0)."""
+    per_day = cap.worst_trap_per_day(cap.capture_series(captures, traps))
+    return cap.capture_lags(per_day, keep=["label", "pressure"])
 
 
 def training_set(weather: DataFrame, municipalities: DataFrame, captures: DataFrame,
@@ -70,8 +63,7 @@ def training_set(weather: DataFrame, municipalities: DataFrame, captures: DataFr
     muni = municipalities.where(F.col("station_id").isNotNull()).select("municipality_id", "altitude", "station_id")
     monitored = cap.monitored_municipalities(captures, traps)
     left = st.join(muni.join(monitored, "municipality_id", "left_semi"), "station_id")
-    tf = trap_features(captures, traps).select("municipality_id", "day", "label", "pressure", *LAGS)
-    joined = asof_join(left, tf, ["municipality_id"], tolerance_days=7, columns=["label", "pressure", *LAGS])
+    joined = asof_join(left, trap_features(captures, traps), ["municipality_id"], tolerance_days=7, columns=["label", "pressure", *LAGS])
     return joined.where(F.col("label").isNotNull()).select(*TRAINING_COLUMNS)
 
 
@@ -94,18 +86,13 @@ def legacy_training_set(weather: DataFrame, municipalities: DataFrame, captures:
     days = weather_days(weather).withColumn("t_dusk", dusk_temperature(F.col("t_max"), F.col("t_min")))
     pheno = wx.phenology(days, legacy=True).withColumn("acc10", F.pmod(F.col("acc10"), F.lit(6000))) \
         .withColumn("acc_dd", F.col("acc10") / 10.0)
-    trailing = wx.trailing_means(pheno, measures=LEGACY_MEANS, suffix="")
-    leading = wx.leading_means(pheno.select("station_id", "day", *LEGACY_MEANS), measures=LEGACY_MEANS,
-                               suffix="_p").drop(*LEGACY_MEANS)
-    stages = wx.life_stage_means(pheno, frames=wx.LEGACY_LIFE_STAGE_FRAMES).select(
-        "station_id", "day", *[f"{m}_{s}" for s in LEGACY_FRAMES for m in ("acc_dd", "radiation", "rh_mean", "t_mean")])
-    st = trailing.join(leading, ["station_id", "day"]).join(stages, ["station_id", "day"])
+    staged = wx.life_stage_means(pheno, frames=wx.LEGACY_LIFE_STAGE_FRAMES)
+    st = wx.trailing_means(wx.leading_means(staged, measures=LEGACY_MEANS), measures=LEGACY_MEANS, suffix="")
     muni = municipalities.where(F.col("station_id").isNotNull()).select("municipality_id", "station_id")
     monitored = cap.monitored_municipalities(captures, traps)
     left = st.join(muni.join(monitored, "municipality_id", "left_semi"), "station_id")
     per_day = cap.worst_trap_per_day(cap.capture_series(captures, traps))
-    right = per_day.join(cap.label_lags(per_day), ["municipality_id", "day"]).select(
-        "municipality_id", "day", "label", "pressure", "label_5", "label_8")
+    right = cap.label_lags(per_day, keep=["label", "pressure"])
     joined = asof_join(left, right, ["municipality_id"], tolerance_days=7,
                        columns=["label", "pressure", "label_5", "label_8"])
     return joined.where(F.col("label").isNotNull()).select(*LEGACY_COLUMNS)
@@ -124,53 +111,31 @@ def serving_features(weather: DataFrame, municipalities: DataFrame, forecasts: D
     """
     year_start = F.make_date(F.year(day), F.lit(1), F.lit(1))
     days = weather_days(weather).where((F.col("day") >= year_start) & (F.col("day") <= day))
-    pheno = wx.phenology(days)
-    trailing = wx.trailing_means(pheno, measures=CLIMATE_MEANS, suffix="")
-    last = days.groupBy("station_id").agg(F.max("day").alias("day"))
-    latest = trailing.join(last, ["station_id", "day"], "left_semi")
+    pheno = wx.trailing_means(wx.phenology(days), measures=CLIMATE_MEANS, suffix="_now")
 
     # Life-stage frames anchored on the scoring day: [day - a, day - b] over this year's rows.
-    stage_cols = []
-    for suffix, (a, b) in wx.LIFE_STAGE_FRAMES.items():
-        in_frame = F.col("day").between(F.date_sub(day, a), F.date_sub(day, b))
-        anchor = F.first(F.when(F.col("day") == F.date_sub(day, b), F.col("generation")), ignorenulls=True)
-        stage_cols.append((suffix, in_frame, anchor))
-    aggs = []
-    for suffix, in_frame, anchor in stage_cols:
-        aggs += [
-            anchor.alias(f"_g{suffix}"),
-            F.count(F.when(in_frame, 1)).alias(f"_n{suffix}"),
-            F.avg(F.when(in_frame, F.col("t_mean"))).alias(f"t_mean_{suffix}"),
-            F.avg(F.when(in_frame, F.col("radiation"))).alias(f"radiation_{suffix}"),
-            F.avg(F.when(in_frame, F.col("rh_mean"))).alias(f"rh_mean_{suffix}"),
-        ]
-    base = pheno.groupBy("station_id").agg(*aggs)
-    masked = []
+    station = Window.partitionBy("station_id")
+    for suffix, (_, b) in wx.LIFE_STAGE_FRAMES.items():
+        at_end = F.when(F.col("day") == F.date_sub(day, b), F.col("generation"))
+        pheno = pheno.withColumn(f"_g{suffix}", F.max(at_end).over(station))
+    latest = F.struct("day", "year", "generation", "week", "active_days", "acc_dd",
+                      *[F.col(f"{c}_now").alias(c) for c in CLIMATE_MEANS])
+    aggs = [F.max_by(latest, F.col("day")).alias("latest")]
     for suffix, (a, b) in wx.LIFE_STAGE_FRAMES.items():
         in_frame = F.col("day").between(F.date_sub(day, a), F.date_sub(day, b))
-        masked.append((suffix, in_frame))
-    with_g = pheno.join(base.select("station_id", *[f"_g{s}" for s, _ in masked]), "station_id")
-    sums = with_g.groupBy("station_id").agg(*[
-        F.sum(F.when(in_frame & (F.col(f"_g{s}").isNull() | (F.col("generation") == F.col(f"_g{s}"))),
-                     F.col("acc10")).otherwise(F.when(in_frame, F.lit(0)))).alias(f"_s{s}")
-        for s, in_frame in masked])
-    stages = base.join(sums, "station_id").select(
-        "station_id",
-        *[F.when(F.col(f"_n{s}") > 0, F.col(f"_s{s}") / (F.col(f"_n{s}") * 10.0)).alias(f"acc_dd_{s}")
-          for s, _ in masked],
-        *[F.col(f"{m}_{s}") for s, _ in masked for m in ("t_mean", "radiation", "rh_mean")])
+        same = F.col(f"_g{suffix}").isNull() | (F.col("generation") == F.col(f"_g{suffix}"))
+        aggs.append(F.try_divide(F.sum(F.when(in_frame, F.when(same, F.col("acc10")).otherwise(0))),
+                                 F.count(F.when(in_frame, 1)) * 10.0).alias(f"acc_dd_{suffix}"))
+        aggs += [F.avg(F.when(in_frame, F.col(m))).alias(f"{m}_{suffix}") for m in ("t_mean", "radiation", "rh_mean")]
+    st = pheno.groupBy("station_id").agg(*aggs).select("station_id", "latest.*", *LIFE_STAGE)
 
     muni = municipalities.where(F.col("station_id").isNotNull()).select("municipality_id", "altitude", "station_id")
     outlook = forecast_outlook(forecasts)
-    st = latest.join(stages, "station_id", "left")
     rows = st.join(muni, "station_id").join(outlook, "municipality_id", "left")
 
     recent = captures.where(F.col("day").between(F.date_sub(day, capture_days), day))
-    per_day = cap.worst_trap_per_day(cap.capture_series(recent, traps))
-    lags = cap.capture_lags(per_day, absent=None).drop("moths")
-    matched = asof_join(rows.select("municipality_id", "day"), lags, ["municipality_id"], tolerance_days=7,
-                        columns=LAGS)
-    out = rows.join(matched.drop("capture_day"), ["municipality_id", "day"], "left")
+    lags = cap.capture_lags(cap.largest_per_day(recent, traps), absent=None)
+    out = asof_join(rows, lags, ["municipality_id"], tolerance_days=7, columns=LAGS)
     if fill_missing_lags:
         out = out.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in LAGS else F.col(c) for c in out.columns])
     return out.select(*SERVING_COLUMNS)

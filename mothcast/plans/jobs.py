@@ -78,7 +78,7 @@ def worst_trap_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capture_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of each municipality's last six capture days, the current one included."""
     t = Tables(spark, tables_dir)
-    return cap.capture_lags(cap.worst_trap_per_day(cap.capture_series(t.captures, t.traps)))
+    return cap.capture_lags(cap.largest_per_day(t.captures, t.traps))
 
 
 def label_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -526,7 +526,8 @@ def approximate_climate_donors(spark: SparkSession, tables_dir: str, day=None, k
 def minority_oversample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Training rows with synthetic minority rows up to 0.6 of the majority."""
     t = Tables(spark, tables_dir)
-    training = ft.training_set(t.weather, t.municipalities, t.captures, t.traps)
+    # read several times below: written once, it is not built anew each time
+    training = sinks.materialise(ft.training_set(t.weather, t.municipalities, t.captures, t.traps), "training")
     typed = training.select("municipality_id", "day", "label",
                             *[F.col(c).cast("double").alias(c) for c in ft.MODEL_FEATURES])
     return oversample(typed, "label", ["municipality_id", "day"], ft.MODEL_FEATURES, seed=seed)
@@ -535,7 +536,8 @@ def minority_oversample(spark: SparkSession, tables_dir: str, seed: int = 42) ->
 def training_rebalance(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Training rows after oversampling to 0.6 and undersampling to 0.9."""
     t = Tables(spark, tables_dir)
-    training = ft.training_set(t.weather, t.municipalities, t.captures, t.traps)
+    # read several times below: written once, it is not built anew each time
+    training = sinks.materialise(ft.training_set(t.weather, t.municipalities, t.captures, t.traps), "training")
     typed = training.select("municipality_id", "day", "label",
                             *[F.col(c).cast("double").alias(c) for c in ft.MODEL_FEATURES])
     return rebalance(typed, "label", ["municipality_id", "day"], ft.MODEL_FEATURES, seed=seed)

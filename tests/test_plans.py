@@ -31,3 +31,11 @@ def test_date_filter_reaches_the_scan(spark):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(day", plan)
     plan = _plan(spark, "phenology_daily")
     assert "ReadSchema: struct<station_id:bigint,day:date,t_max:double,t_min:double>" in plan
+
+
+@pytest.mark.parametrize("name, weather, captures", [("training_set", 1, 4), ("legacy_training_set", 1, 4),
+                                                     ("serving_features", 1, 1), ("capture_lags", 0, 1)])
+def test_feature_tables_read_their_sources_few_times(spark, name, weather, captures):
+    plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[station_id#\d+L?,day", plan)) == weather
+    assert len(re.findall(r"Relation \[capture_id#", plan)) <= captures
