@@ -45,11 +45,11 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     return each.select("item_id", F.array_join("window", " ").alias("words"), F.size("window").alias("length"), shingles.alias("shingles"))
 
 
-def shared_shingles(documents: DataFrame, tokens: DataFrame, sizes: list[int], window_words: int) -> DataFrame:
+def shared_shingles(documents: DataFrame, tokens: DataFrame, sizes: list[int], window_words: int, small: bool) -> DataFrame:
     """Places of documents where a shingle of the benchmark begins, and one row for every document.
 
     row_key, doc_id, n_words, place, token (null if none begins there), words (the next ``window_words`` words from a
-    token's place on) and document (true for one row of each document).
+    token's place on) and document (true for one row of each document). ``small`` says that ``tokens`` may go to every task.
     """
     split = documents.select(row_key("doc_id", "text").alias("row_key"), "doc_id", plain_words(F.col("text")).alias("all"))
     empty = lambda i: (F.element_at("all", i) == "").cast("int")
@@ -63,6 +63,10 @@ def shared_shingles(documents: DataFrame, tokens: DataFrame, sizes: list[int], w
         hashed = (places.select("*", F.posexplode(F.array(*hashes)).alias("turn", "hash"))
                   .withColumn("document", (F.col("place") == 0) & (F.col("turn") == 0)))
     following = F.array_join(F.slice("all", F.col("place") + 1, F.lit(window_words)), " ")
+    if small:
+        tokens = F.broadcast(tokens)
+    else:  # a shuffled place takes the words that it needs along, not the whole text
+        hashed, following = hashed.withColumn("following", following).drop("all"), F.col("following")
     return (hashed.join(tokens, F.col("hash") == F.col("token"), "left").where("token is not null or document")
             .select("row_key", "doc_id", "n_words", "place", "token", "document",
                     F.when(F.col("token").isNotNull(), following).alias("words")))
@@ -81,9 +85,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window_words: int
     windows = benchmark_windows(benchmark, window_words).checkpoint()
     tokens = windows.select(F.explode("shingles.token").alias("token")).distinct()
     sizes = [r[0] for r in windows.select(F.least("length", F.lit(SHINGLE_WORDS))).distinct().collect()]
-    if tokens.count() <= BROADCAST_SHINGLES:
-        tokens = F.broadcast(tokens)
-    shared = shared_shingles(documents, tokens, sizes, window_words).checkpoint()
+    shared = shared_shingles(documents, tokens, sizes, window_words, tokens.count() <= BROADCAST_SHINGLES).checkpoint()
     matched = shared.where("token is not null")
     counts = matched.groupBy("token").agg(F.count("*").alias("found"))
     rarest = (windows.select("item_id", "words", "length", F.size("shingles").alias("needed"), F.explode("shingles").alias("s"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mothcast.llm.texts import row_key
+from mothcast.llm.texts import row_key, word_array
 
 #: Words of the shortest run of lines that counts as a repeated passage.
 MIN_WORDS = 50
@@ -14,13 +14,13 @@ MIN_WORDS = 50
 def hashed_lines(documents: DataFrame) -> DataFrame:
     """row_key, doc_id, line (number from 0), words and hash of each line that is not blank.
 
-    The words of a line are counted by its spaces. Rows that are equal in doc_id and text give their lines once.
+    Words are runs without ASCII white space. Rows that are equal in doc_id and text give their lines once.
     """
     split = documents.select(row_key("doc_id", "text").alias("row_key"), "doc_id", F.split("text", "\n").alias("lines"))
     line = F.get("lines", F.col("line"))
     each = (split.withColumn("line", F.explode(F.sequence(F.lit(0), F.size("lines") - 1)))
             .select("row_key", "doc_id", "line", line.alias("content")).where(F.length(F.btrim("content", F.lit(" \t\r\v\f"))) > 0))
-    words = F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit(""))) + 1
+    words = F.size(word_array(F.col("content")))
     return (each.select("row_key", "doc_id", "line", words.cast("long").alias("words"), F.xxhash64("content").alias("hash"))
             .repartition("row_key").dropDuplicates(["row_key", "line"]))
 

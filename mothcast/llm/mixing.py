@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mothcast.llm.texts import BLANKS, row_key
+from mothcast.llm.texts import row_key, word_array
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -18,12 +18,6 @@ RUN = 50_000
 ROUNDS = 12
 
 
-def word_array(text: Column) -> Column:
-    """The words of a text, runs without ASCII white space; empty for null."""
-    trimmed = F.btrim(text, F.lit(" \t\n\v\f\r"))
-    return F.when(F.length(trimmed) > 0, F.split(trimmed, BLANKS)).otherwise(F.array().cast("array<string>"))
-
-
 def shuffled(index: Column, size: Column, *seed: Column) -> Column:
     """Image of ``index`` under a seeded pseudorandom permutation of 0 to ``size`` - 1.
 

@@ -84,6 +84,16 @@ class Rule:
     rejects: Callable[[Text], bool]
 
 
+def too_few_words(text: Text) -> bool:
+    """Fewer than 50 words."""
+    return len(text.words) < MIN_WORDS
+
+
+def mostly_repeated(text: Text) -> bool:
+    """Over half of the words lie in three-word windows that occur twice or more."""
+    return 100 * text.repeated_words > MAX_REPEATED_PERCENT * len(text.words)
+
+
 def too_many_symbols(text: Text) -> bool:
     """More than one symbol such as # or | for ten words."""
     return 10 * text.symbols > len(text.words)
@@ -113,7 +123,12 @@ def odd_word_length(text: Text) -> bool:
     return not 2 * len(text.words) <= text.word_chars <= 20 * len(text.words)
 
 
-#: The rules beside the word count and the share of repeated words, which hold for every cascade.
+#: Rules that are part of every cascade.
+BASE_RULES = (
+    Rule("few_words", too_few_words),
+    Rule("repeated_words", mostly_repeated),
+)
+#: The other rules, which a caller may replace.
 RULES = (
     Rule("symbols", too_many_symbols),
     Rule("capitals", mostly_capitals),
@@ -123,7 +138,7 @@ RULES = (
 )
 
 
-def order_by_gain(documents: DataFrame, rules: tuple[Rule, ...] = RULES, one_in: int = 100) -> list[Rule]:
+def order_by_gain(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + RULES, one_in: int = 100) -> list[Rule]:
     """``rules`` by rejected documents per second, highest first, measured on every ``one_in``-th document by hash.
 
     The order changes the time a cascade takes, never its verdicts. Without rows the order stays as given.
@@ -152,10 +167,9 @@ class Verdict:
 
     def __call__(self, raw: bytes) -> tuple[int, int, int, int, int, bool, bool]:
         text = Text(raw)
-        n = len(text.words)
-        failed = n < MIN_WORDS or 100 * text.repeated_words > MAX_REPEATED_PERCENT * n
+        failed = any(rule.rejects(text) for rule in BASE_RULES)
         kept = not failed and not any(rule.rejects(text) for rule in self.rules)
-        return n, text.word_chars, text.symbols, text.repeated_lines, text.repeated_words, failed, kept
+        return len(text.words), text.word_chars, text.symbols, text.repeated_lines, text.repeated_words, failed, kept
 
 
 VERDICT_COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -167,7 +181,7 @@ def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     One row per row of ``documents``. A null text counts as empty and is rejected, having no words.
     """
-    ordered = order_by_gain(documents, rules)
+    ordered = order_by_gain(documents, BASE_RULES + rules)
     return map_texts(documents.select("doc_id", "text"), "text", Verdict(ordered), VERDICT_COLUMNS)
 
 
@@ -179,13 +193,11 @@ class Keeps:
 
     def __call__(self, raw: bytes) -> tuple[bool]:
         text = Text(raw)
-        n = len(text.words)
-        return (n >= MIN_WORDS and not any(rule.rejects(text) for rule in self.rules)
-                and 100 * text.repeated_words <= MAX_REPEATED_PERCENT * n,)
+        return (not any(rule.rejects(text) for rule in self.rules),)
 
 
 def keep_good(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``documents`` that pass every rule, with all their columns."""
-    ordered = order_by_gain(documents, rules)
+    ordered = order_by_gain(documents, BASE_RULES + rules)
     rows = documents.select(F.struct("*").alias("row"), "text")
     return map_texts(rows, "text", Keeps(ordered), "kept boolean").where("kept").select("row.*")
