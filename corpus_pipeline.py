@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from mothcast.llm import decontamination, line_dedup, mixing, quality_rules, simhash
+from mothcast.sources.sinks import require_checkpoint_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written to the session's checkpoint folder and read again, so a lost executor never costs more than
     the stage at work.
     """
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = f"{require_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
