@@ -20,6 +20,9 @@ from mothcast.operators import maintenance as mt
 from mothcast.operators import reports as rp
 from mothcast.operators import weather as wx
 from mothcast.operators.asof import asof_join
+from mothcast.operators.gap_filling import complete_temperatures
+from mothcast.operators.generation_outlook import next_generation
+from mothcast.operators.outcomes import prediction_outcomes as judge_predictions
 from mothcast.operators.sampling import oversample, rebalance
 from mothcast.operators.scaling import standardise
 from mothcast.plans import features as ft
@@ -283,6 +286,18 @@ def municipality_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wx.municipality_weather(weather_days(t.weather), t.municipalities)
 
 
+def next_generation_forecast(spark: SparkSession, tables_dir: str, run_day=None) -> DataFrame:
+    """The day on which each municipality's next moth generation is expected this year."""
+    t = Tables(spark, tables_dir)
+    return next_generation(weather_days(t.weather), t.municipalities, t.forecasts, F.year(_run_day(t, run_day)))
+
+
+def complete_station_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's daily temperatures without gaps, missing ones estimated from the nearest station."""
+    t = Tables(spark, tables_dir)
+    return complete_temperatures(weather_days(t.weather), t.stations)
+
+
 def feature_standardisation(spark: SparkSession, tables_dir: str, day="2024-07-01") -> DataFrame:
     """Z-scores (population deviation) of one day's station weather."""
     cols = ["t_max", "t_mean", "t_min", "rh_mean", "radiation", "wind_mean"]
@@ -445,11 +460,16 @@ def serving_features(spark: SparkSession, tables_dir: str, day=None) -> DataFram
     return ft.serving_features(t.weather, t.municipalities, t.forecasts, t.captures, t.traps, d)
 
 
-def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Model folder for the tables in ``tables_dir``, under the session's checkpoint directory."""
+def _own_folder(spark: SparkSession, kind: str, tables_dir: str) -> str:
+    """Folder of a ``kind`` of data for the tables in ``tables_dir``, under the session's checkpoint directory."""
     root = sinks.require_checkpoint_dir(spark)
     tag = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-    return f"{root.rstrip('/')}/models/{tag}"
+    return f"{root.rstrip('/')}/{kind}/{tag}"
+
+
+def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Model folder for the tables in ``tables_dir``, under the session's checkpoint directory."""
+    return _own_folder(spark, "models", tables_dir)
 
 
 def model_training(spark: SparkSession, tables_dir: str, model_dir: str | None = None, run_day=None,
@@ -503,11 +523,44 @@ def daily_risk_prediction(spark: SparkSession, tables_dir: str, model_dir: str |
     t = Tables(spark, tables_dir)
     d = _scoring_day(t) if day is None else _day(day)
     out = pr.predict_day(t.weather, t.municipalities, t.forecasts, t.captures, t.traps, model_dir, d)
-    if predictions_path is not None:
-        out = sinks.materialise(out, "predictions-batch")
-        stored = sinks.read_settled(spark, predictions_path)
-        sinks.rewrite_table(mt.replace_predictions(stored, d, out.drop("day")), predictions_path)
-    return out
+    return out if predictions_path is None else _store_predictions(out, d, predictions_path)
+
+
+def _store_predictions(scores: DataFrame, day: Column, path: str) -> DataFrame:
+    """Replace the rows of ``day`` in the predictions at ``path`` by ``scores``, which are returned."""
+    scores = sinks.materialise(scores, "predictions-batch")
+    stored = sinks.read_settled(scores.sparkSession, path)
+    sinks.rewrite_table(mt.replace_predictions(stored, day, scores.drop("day")), path)
+    return scores
+
+
+def daily_cycle(spark: SparkSession, tables_dir: str, store_dir: str | None = None, model_dir: str | None = None,
+                run_day=None) -> DataFrame:
+    """The morning run: load the landed weather and forecasts, then score every municipality from the updated tables.
+
+    The tables weather, forecasts and predictions in ``store_dir`` are changed, and rejected responses are kept beside them.
+    Where the store lacks one, it starts as a copy of that in ``tables_dir``; the other tables are only read. Each step
+    commits its table as a whole and finishes what an earlier run left, so the run can be repeated after a stop anywhere.
+    Returns the scores of the latest capture day.
+    """
+    t = Tables(spark, tables_dir)
+    store = (store_dir or _own_folder(spark, "stores", tables_dir)).rstrip("/")
+    for name in ("weather", "forecasts", "predictions"):
+        sinks.settle(spark, f"{store}/{name}")
+        if not sinks.path_exists(spark, f"{store}/{name}"):
+            sinks.rewrite_table(getattr(t, name), f"{store}/{name}")
+    model_dir = _ensure_model(spark, tables_dir, model_dir)
+    weather = incremental_weather_load(spark, tables_dir, run_day, weather_path=f"{store}/weather")
+    forecasts = forecast_replace(spark, tables_dir, forecasts_path=f"{store}/forecasts")
+    day = _scoring_day(t)
+    scores = pr.predict_day(weather, t.municipalities, forecasts, t.captures, t.traps, model_dir, day)
+    return _store_predictions(scores, day, f"{store}/predictions")
+
+
+def prediction_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits, false alarms, misses and score error of the stored predictions, per day."""
+    t = Tables(spark, tables_dir)
+    return judge_predictions(t.predictions, t.captures, t.traps)
 
 
 def approximate_climate_donors(spark: SparkSession, tables_dir: str, day=None, k: int = 3) -> DataFrame:
