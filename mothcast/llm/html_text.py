@@ -52,6 +52,8 @@ MARK_WORD = re.compile(r"[a-z]+")
 SHORT, LONG = 70, 200
 #: Shares of stop words that make a block surely or possibly text, and of linked characters that rule it out.
 MANY_STOPS, SOME_STOPS, MANY_LINKS = 0.32, 0.2, 0.5
+#: Share of stop words in a page's unlinked text from which on the list fits its language. Related languages have up to 0.2.
+FITTING_STOPS = 0.25
 
 
 @dataclass
@@ -134,47 +136,60 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def _first_verdict(block: Block) -> bool | None:
-    """True for text, False for boilerplate, None where a block alone does not tell."""
-    size = len(block.text)
-    if block.linked > MANY_LINKS * size:
+def _stop_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
+
+
+def _first_verdict(block: Block, stops: float | None, fits: bool) -> bool | None:
+    """True for text, False for boilerplate, None where a block alone does not tell.
+
+    ``stops`` is the block's share of stop words, None for mostly linked blocks. ``fits`` says that the stop words are
+    those of the page's language; where they are not, length stands in for them.
+    """
+    if stops is None:
         return False
-    if size < SHORT:
-        return None
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
-    if stops >= MANY_STOPS or size >= LONG and stops >= SOME_STOPS:
+    size = len(block.text)
+    if block.place or size >= SHORT and (not fits or stops >= MANY_STOPS):
         return True
-    return None if block.place or stops >= SOME_STOPS or size < LONG else False
+    if size >= LONG:
+        return stops >= SOME_STOPS
+    return None
 
 
 def main_text(html: str) -> str:
     """The blocks of the article, joined by a line feed.
 
-    The first pass judges each block by length, stop words and links. In the second, an undecided block takes the
-    verdict of the nearest decided block in the same content element (or outside all), the better one if two are
-    equally near. Where none is decided, the blocks are text, as the elements of other kinds are gone already.
+    In a content element, all blocks but mostly linked ones are text, as the elements of other kinds are gone already.
+    Elsewhere the first pass judges each block by length, links and stop words, and in the second an undecided block takes
+    the verdict of the nearest decided block, the better one if two are equally near. Few stop words speak against a
+    block only on pages that use many: the list has four languages, and a page in another one is not boilerplate.
+    Where no block of the page is surely text, the undecided ones are.
     """
     page = blocks(html)
-    first = [_first_verdict(b) for b in page]
-    before: list[tuple[int, bool] | None] = []
-    last: dict[int, tuple[int, bool]] = {}
-    for i, (block, verdict) in enumerate(zip(page, first)):
-        if verdict is not None:
-            last[block.place] = i, verdict
-        before.append(last.get(block.place))
-    last.clear()
-    kept: list[str] = []
-    for i in range(len(page) - 1, -1, -1):
-        block, verdict = page[i], first[i]
-        if verdict is not None:
-            last[block.place] = i, verdict
+    shares = [None if b.linked > MANY_LINKS * len(b.text) else _stop_share(b.text) if len(b.text) >= SHORT else 0.0 for b in page]
+    sizes = [len(b.text) if share is not None and len(b.text) >= SHORT else 0 for b, share in zip(page, shares)]
+    fits = sum(n * share for n, share in zip(sizes, shares) if n) >= FITTING_STOPS * sum(sizes)
+    first = [_first_verdict(b, share, fits) for b, share in zip(page, shares)]
+    if True not in first:
+        return "\n".join(b.text for b, verdict in zip(page, first) if verdict is None)
+    outside = [i for i, b in enumerate(page) if not b.place]
+    before: dict[int, tuple[int, bool]] = {}
+    last = None
+    for i in outside:
+        if first[i] is not None:
+            last = i, first[i]
+        elif last:
+            before[i] = last
+    last = None
+    verdicts = list(first)
+    for i in reversed(outside):
+        if first[i] is not None:
+            last = i, first[i]
         else:
-            near = [(abs(i - j), not good) for j, good in filter(None, (before[i], last.get(block.place)))]
-            verdict = not min(near)[1] if near else True
-        if verdict:
-            kept.append(block.text)
-    return "\n".join(reversed(kept))
+            near = [(abs(i - j), not good) for j, good in filter(None, (before.get(i), last))]
+            verdicts[i] = not min(near)[1] if near else True
+    return "\n".join(b.text for b, verdict in zip(page, verdicts) if verdict)
 
 
 def _extract(html: bytes) -> tuple[str, int]:

@@ -123,6 +123,25 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+RUSSIAN = ("Вода в реке поднялась ночью выше всех прежних отметок, поэтому жители нижних улиц перенесли вещи на верхние этажи и "
+           "ждали утра вместе с соседями. К полудню дождь прекратился, дорогу открыли, а школа снова приняла учеников.")
+POLISH = "Woda w rzece podniosła się nocą, dlatego mieszkańcy przenieśli swoje rzeczy wyżej."
+CHINESE = "河水在夜里上涨，居民把东西搬到楼上。" * 12
+
+
+@pytest.mark.parametrize("paragraphs", [[RUSSIAN, "Да.", RUSSIAN], [POLISH, POLISH], [CHINESE], ["Krótko.", "Tak."]])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_in_a_language_without_stop_words(paragraphs, element):
+    byline = "<p><a href=/a>Anna</a></p>"
+    html = f"<{element}>{byline}{''.join(f'<p>{p}</p>' for p in paragraphs)}{byline}</{element}>"
+    assert main_text(html) == "\n".join(paragraphs)
+
+
+def test_few_stop_words_speak_against_a_block_of_an_english_page():
+    keywords = "river flood rain " * 15
+    assert main_text(f"<div><p>{ARTICLE * 5}</p><p>{keywords}</p></div>") == ARTICLE * 5
+
+
 def test_pages_of_any_kind(spark):
     pages = [(1, "u", None, 1), (2, None, "", 1), (None, "u", "<p>a < b</p>", 1), (4, "u", "<" * 50_000, 1), (5, "u", "<p title='" + "x" * 50_000, 1)]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string, n_chars int")).collect()
