@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -37,6 +38,21 @@ replies reply respond search share sharing sidebar signup skip social sponsor sp
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: The elements that hold a page's main text where they exist.
 CONTENT = frozenset({"article", "main"})
+#: Elements whose content is text up to their own end tag, and those that a head may hold.
+RAW = frozenset({"iframe", "textarea", "title"})
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+
+#: Elements that an end tag inside them does not reach out of.
+SCOPES = ("caption", "object", "table", "td", "template", "th")
+#: The same for the elements whose end tag may be left out.
+OWN_SCOPES = {
+    "p": (*SCOPES, "button"), "li": (*SCOPES, "menu", "ol", "ul"), "dd": (*SCOPES, "dl"), "dt": (*SCOPES, "dl"),
+    "table": (), "object": (), "template": (),
+    **dict.fromkeys(("caption", "colgroup", "tbody", "td", "tfoot", "th", "thead", "tr"), ("table",))}
+#: The open elements that a start tag ends, outermost first. Every start of a block also ends a paragraph.
+CELLS = ("td", "th", "caption", "colgroup")
+ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": CELLS, "th": CELLS, "tr": ("tr", *CELLS),
+            **dict.fromkeys(("tbody", "tfoot", "thead"), ("tbody", "tfoot", "thead", "tr", *CELLS))}
 
 PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -75,12 +91,51 @@ def _excluded(tag: str, attributes: str, in_content: bool) -> bool:
     return any(word in MARKS for value in ATTRIBUTE.findall(attributes) for word in MARK_WORD.findall("".join(value).lower()))
 
 
+class _OpenElements:
+    """The elements open at a place of a page, outermost first, by HTML's rules for end tags that are left out."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag, and of all blocks under ""
+
+    def push(self, tag: str) -> None:
+        for name in (tag, "") if tag in BLOCKS else (tag,):
+            self.places[name].append(len(self.tags))
+        self.tags.append(tag)
+
+    def cut(self, size: int) -> None:
+        while len(self.tags) > size:
+            tag = self.tags.pop()
+            for name in (tag, "") if tag in BLOCKS else (tag,):
+                self.places[name].pop()
+
+    def _last(self, *tags: str) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=-1)
+
+    def start(self, tag: str) -> None:
+        """End what a start tag ends."""
+        if self.tags[-1:] == ["head"] and tag not in IN_HEAD:
+            self.cut(len(self.tags) - 1)
+        for ended in (*ENDED_BY.get(tag, ()), *(("p",) if tag in BLOCKS else ())):
+            if self.places[ended] and self._last(ended) > self._last(*OWN_SCOPES[ended]):
+                self.cut(self._last(ended))
+
+    def end(self, tag: str, skipped: int) -> None:
+        """End the innermost ``tag`` that an end tag reaches, with all it holds; ``skipped`` is always reached."""
+        if not self.places[tag]:
+            return
+        at = self._last(tag)
+        scopes = OWN_SCOPES.get(tag, SCOPES) if tag in BLOCKS or tag in OUTSIDE or tag in ("html", "body") else ("",)
+        if at == skipped or at > self._last(*scopes):
+            self.cut(at)
+
+
 def blocks(html: str) -> list[Block]:
     """The blocks of a page that no excluded element holds, in page order; ``place`` is 0 outside content elements."""
     found: list[Block] = []
     parts: list[str] = []
-    linked = at = in_link = content = place = places = depth = breaks = 0
-    skipped = ""
+    linked = at = in_link = content = place = places = breaks = 0
+    opened, skipped = _OpenElements(), -1  # the place of the excluded element among the open ones
 
     def close() -> None:
         nonlocal linked
@@ -90,27 +145,41 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for piece in PIECE.finditer(html):
-        if not skipped and piece.start() > at:
-            text = unescape(html[at:piece.start()])
+    def read(end: int) -> None:
+        nonlocal skipped, breaks, linked
+        text = html[at:end]
+        if skipped >= 0 and opened.tags[-1] == "head" and text and not text.isspace():
+            opened.cut(skipped)
+            skipped = -1
+        if skipped < 0 and text:
+            text = unescape(text)
             parts.append(text)
             if not text.isspace():
                 breaks = 0
             linked += in_link and len(text.strip())
+
+    for piece in PIECE.finditer(html):
+        read(piece.start())
         at = piece.end()
         tag = (piece["tag"] or "").lower()
         if not tag:
             continue
         ends = bool(piece["end"])
-        if skipped:
-            if tag in CONTENT and not ends and skipped not in CONTENT:
-                skipped = ""  # an element that was never closed does not hide the article
-            else:
-                if tag == skipped:
-                    depth += -1 if ends else 1
-                    if not depth:
-                        skipped = ""
-                continue
+        enters = tag in CONTENT and not ends
+        if skipped >= 0 and opened.tags[-1] in RAW and not enters and not (ends and tag == opened.tags[-1]):
+            continue
+        if ends:
+            opened.end(tag, skipped)
+        else:
+            opened.start(tag)
+        if enters or len(opened.tags) <= skipped:
+            skipped = -1  # an element that was never closed does not hide the article
+        hidden, size = skipped >= 0, len(opened.tags)
+        holds = not ends and tag not in VOID and not (piece["attributes"].endswith("/") and (tag == "svg" or opened.places["svg"]))
+        if holds:
+            opened.push(tag)
+        if hidden:
+            continue
         if tag == "br":
             parts.append(" ")
             breaks += 1
@@ -127,11 +196,10 @@ def blocks(html: str) -> list[Block]:
             if content == 1 and not ends:
                 places += 1
             place = places if content else 0
-        elif not ends and tag not in VOID and _excluded(tag, piece["attributes"], content > 0):
+        elif holds and _excluded(tag, piece["attributes"], content > 0):
             close()
-            skipped, depth = tag, 1
-    if not skipped:
-        parts.append(unescape(html[at:]))
+            skipped = size
+    read(len(html))
     close()
     return found
 

@@ -123,6 +123,25 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div><p class=ad>Ad<p>First<p>Second</div>", "First\nSecond"),
+    ("<div><p class=ad>Ad<p>First</p><p>Second</p></div>", "First\nSecond"),
+    ("<div><p class=ad>Ad <b>now<div>First</div></div>Second", "First\nSecond"),
+    ("<ul><li class=ad>Ad<ul><li>More ads</ul>Ad<li>First<li>Second</ul>", "First\nSecond"),
+    ("<ul><li>First<li class=ad>Ad</ul><p>Second", "First\nSecond"),
+    ("<dl><dt class=ad>Ad<dd>First<dd class=ad>Ad</dl>Second", "First\nSecond"),
+    ("<table><tr><td class=ad>Ad<table><tr><td>Ad</table>Ad<td>First<tr class=ad><td>Ad<td>Ad<tr><td>Second</table>", "First\nSecond"),
+    ("<article><p>First<p class=ad>Ad</article><p>Second", "First\nSecond"),
+    ("<section><div class=ad>Ad</section>First", "First"),
+    ("<div class=ad><p>Ad</p></span></p>Ad<div>Ad</div>Ad</div>First", "First"),
+    ("<head><title>Of <p> and </div></title><meta name=a><body>First", "First"),
+    ("<head><title>Site</title>First", "First"),
+    ("<svg/>First<svg><path d=1 /><title/>Icon</svg> Second", "First\nSecond"),
+])
+def test_excluded_elements_end_where_their_end_tag_is_left_out(html, text):
+    assert main_text(html) == text
+
+
 RUSSIAN = ("Вода в реке поднялась ночью выше всех прежних отметок, поэтому жители нижних улиц перенесли вещи на верхние этажи и "
            "ждали утра вместе с соседями. К полудню дождь прекратился, дорогу открыли, а школа снова приняла учеников.")
 POLISH = "Woda w rzece podniosła się nocą, dlatego mieszkańcy przenieśli swoje rzeczy wyżej."
