@@ -28,13 +28,17 @@ h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary tabl
 OUTSIDE = frozenset("""
 aside button datalist dialog footer form head iframe menu nav noscript object select svg template textarea title
 """.split())
-#: Words in an element's class, id or role that mark it as no part of the main text.
+#: Names, or last words of names, in an element's class, id or role that mark it as no part of the main text.
 MARKS = frozenset("""
 ad ads adv advert advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disclaimer discussion disqus footer gdpr login masthead menu menubar modal nav navbar
 navigation newsletter notice notices notification pager pagination popup promo promoted promotion reader-comments related
 replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget
 """.split())
+#: Words of a name that tell what a page has or how it is laid out, not what the element is.
+STATES = frozenset("closed disabled enabled free has no open with without".split())
+#: Words after a mark that only say how its text is held.
+HOLDERS = frozenset("area bar block box buttons form item items links list panel posts section text thread".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: The elements that hold a page's main text where they exist.
 CONTENT = frozenset({"article", "main"})
@@ -62,7 +66,10 @@ PIECE = re.compile(
     re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
-MARK_WORD = re.compile(r"[a-z]+")
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+#: Elements with a hint within each other that are told apart; deeper ones count as part of the last.
+MOST_HINTS = 32
 
 #: Characters up to which a block is short, and from which on it is long.
 SHORT, LONG = 70, 200
@@ -74,21 +81,47 @@ FITTING_STOPS = 0.25
 
 @dataclass
 class Block:
-    """A run of text between block elements, the characters of it in links, and the content element it is in."""
+    """A run of text between block elements, the characters of it in links, and the content element it is in.
+
+    ``doubtful`` numbers the elements around it whose names only hint at text of another kind.
+    """
 
     text: str
     linked: int
     place: int
+    doubtful: tuple[int, ...] = ()
+
+
+def _mark(attributes: str) -> bool | None:
+    """True where a class, id or role names a kind of text outside the main text, None where one only hints at it.
+
+    A mark before other words (social-story) and a sidebar with any (right-sidebar) are hints, as layout wrappers have
+    such names too. Words such as the area of comments-area do not count.
+    """
+    found: bool | None = False
+    for value in ATTRIBUTE.findall(attributes):
+        for name in "".join(value).split():
+            words = [w.lower() for w in NAME_WORD.findall(name)]
+            if name.lower() in MARKS:
+                return True
+            if MARKS.isdisjoint(words) or not STATES.isdisjoint(words):
+                continue
+            last = next((w for w in reversed(words) if w not in HOLDERS), "")
+            if last in MARKS and (len(words) == 1 or last != "sidebar"):
+                return True
+            found = None
+    return found
 
 
-def _excluded(tag: str, attributes: str, in_content: bool) -> bool:
+def _excluded(tag: str, attributes: str, in_content: bool) -> bool | None:
+    """Whether an element is no part of the main text; None where its text has to tell."""
     if tag in OUTSIDE or tag == "header" and not in_content:
         return True
     if not attributes or tag in CONTENT or tag in ("html", "body"):
         return False
     if HIDDEN.search(attributes):
         return True
-    return any(word in MARKS for value in ATTRIBUTE.findall(attributes) for word in MARK_WORD.findall("".join(value).lower()))
+    return _mark(attributes)
 
 
 class _OpenElements:
@@ -130,18 +163,31 @@ class _OpenElements:
             self.cut(at)
 
 
+def _without_doubtful(page: list[Block]) -> list[Block]:
+    """Leave out the elements with a hint that do not hold a long text besides links."""
+    held: defaultdict[int, int] = defaultdict(int)
+    for block in page:
+        if len(block.text) >= SHORT and block.linked <= MANY_LINKS * len(block.text):
+            for element in block.doubtful:
+                held[element] += len(block.text)
+    return [b for b in page if all(held[e] >= LONG for e in b.doubtful)]
+
+
 def blocks(html: str) -> list[Block]:
     """The blocks of a page that no excluded element holds, in page order; ``place`` is 0 outside content elements."""
     found: list[Block] = []
     parts: list[str] = []
     linked = at = in_link = content = place = places = breaks = 0
     opened, skipped = _OpenElements(), -1  # the place of the excluded element among the open ones
+    doubtful: list[int] = []  # the places of the elements with a hint, and their numbers
+    numbers: tuple[int, ...] = ()
+    hints = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, linked, place))
+            found.append(Block(text, linked, place, numbers))
         parts.clear()
         linked = 0
 
@@ -175,6 +221,11 @@ def blocks(html: str) -> list[Block]:
         if enters or len(opened.tags) <= skipped:
             skipped = -1  # an element that was never closed does not hide the article
         hidden, size = skipped >= 0, len(opened.tags)
+        if doubtful and size <= doubtful[-1]:
+            close()
+            while doubtful and size <= doubtful[-1]:
+                doubtful.pop()
+            numbers = numbers[:len(doubtful)]
         holds = not ends and tag not in VOID and not (piece["attributes"].endswith("/") and (tag == "svg" or opened.places["svg"]))
         if holds:
             opened.push(tag)
@@ -196,12 +247,17 @@ def blocks(html: str) -> list[Block]:
             if content == 1 and not ends:
                 places += 1
             place = places if content else 0
-        elif holds and _excluded(tag, piece["attributes"], content > 0):
+        elif holds and (excluded := _excluded(tag, piece["attributes"], content > 0)) is not False:
             close()
-            skipped = size
+            if excluded:
+                skipped = size
+            elif len(doubtful) < MOST_HINTS:
+                hints += 1
+                doubtful.append(size)
+                numbers += (hints,)
     read(len(html))
     close()
-    return found
+    return _without_doubtful(found)
 
 
 def _stop_share(text: str) -> float:

@@ -142,6 +142,19 @@ def test_excluded_elements_end_where_their_end_tag_is_left_out(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("wrapper", [
+    "class='content has-sidebar'", "id=page class=no-sidebar", "class='post comments-open'", "class='container right-sidebar'",
+    "class='layout sidebar-left'", "id=adFree", "class=social-story"])
+def test_layout_wrappers_keep_their_article(wrapper):
+    inner = f"<h1>River</h1><p>{ARTICLE}</p><p>{ARTICLE}</p><div class='share-buttons'>Tell your friends</div><p>{ARTICLE}</p>"
+    assert main_text(f"<div {wrapper}>{inner}</div>") == "\n".join(["River", ARTICLE, ARTICLE, ARTICLE])
+
+
+@pytest.mark.parametrize("mark", ["class='box ad'", "id=reader-comments", "class=userComments", "id=cookie_notice", "role=navigation", "class=ad-300", "class=comments-area"])
+def test_marked_elements_are_left_out_with_long_text(mark):
+    assert main_text(f"<p>{ARTICLE}</p><div {mark}><p>{ARTICLE * 3}</p></div>") == ARTICLE
+
+
 RUSSIAN = ("Вода в реке поднялась ночью выше всех прежних отметок, поэтому жители нижних улиц перенесли вещи на верхние этажи и "
            "ждали утра вместе с соседями. К полудню дождь прекратился, дорогу открыли, а школа снова приняла учеников.")
 POLISH = "Woda w rzece podniosła się nocą, dlatego mieszkańcy przenieśli swoje rzeczy wyżej."
