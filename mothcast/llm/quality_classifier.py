@@ -15,8 +15,11 @@ from mothcast.llm.texts import map_texts
 #: Feature 0 says that a text repeats a word at once; the others are hashed byte trigrams.
 BUCKETS = 1 << 18
 SMOOTHING = 1.0
-#: Labelled texts, about, that the hinge-loss model is fitted on. The log-count ratios always cover all of them.
+#: Distinct labelled texts, about, that the hinge-loss model is fitted on at most, half of them for each label. The
+#: log-count ratios always cover all texts.
 FIT_TEXTS = 8_000
+#: Parts of the range of text hashes by which texts are drawn.
+DRAWS = 1 << 40
 PASSES = 12
 COST = 1.0
 
@@ -89,24 +92,42 @@ def hinge_weights(rows: list[np.ndarray], signs: np.ndarray, scale: np.ndarray,
     return weights
 
 
-def _calibrated(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve that fits ``labels`` best, by damped Newton steps."""
+def _calibrated(margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve that fits ``labels`` best, by damped Newton steps.
+
+    ``counts`` says how many rows each margin stands for.
+    """
+    counts = counts * (len(counts) / counts.sum())
     high, low = (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2)
     target, x = np.where(labels == 1, high, low), np.column_stack([margins, np.ones(len(margins))])
     at = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
-        step = np.linalg.solve(x.T * (p * (1 - p)) @ x + 1e-3 * np.eye(2), x.T @ (target - p) - 1e-3 * at)
+        step = np.linalg.solve(x.T * (counts * p * (1 - p)) @ x + 1e-3 * np.eye(2), x.T @ (counts * (target - p)) - 1e-3 * at)
         at = at + step / max(1.0, np.abs(step).max() / 5)
     return float(at[0]), float(at[1])
 
 
-def fit(labelled: DataFrame) -> Model:
-    """Fit on ``labelled`` (text, label 0 or 1).
+def fitting_sample(labelled: DataFrame, texts: DataFrame) -> DataFrame:
+    """key, label, rows and text of up to about ``FIT_TEXTS`` / 2 distinct texts of each label, all of a rarer one.
 
-    The ratios cover every row. The hinge-loss weights are fitted in one task on about ``FIT_TEXTS`` rows drawn by a
-    hash of the text, four in five for the weights and the others to calibrate scores. Without rows of both labels
-    there is nothing to tell apart: every score is then the smoothed share of label 1.
+    ``rows`` is how many rows of ``labelled`` (key, label) the text has. ``texts`` (key, text) holds the texts by their hash.
+    """
+    distinct = labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("rows"))
+    shares = {r["label"]: min(1.0, FIT_TEXTS / 2 / r["count"]) for r in distinct.groupBy("label").count().collect()}
+    most = F.when(F.col("label") == 1, int(shares.get(1, 0) * DRAWS)).otherwise(int(shares.get(0, 0) * DRAWS))
+    drawn = distinct.where(F.pmod("key", F.lit(DRAWS)) < most)
+    return (texts.join(F.broadcast(drawn), "key").groupBy("key", "label")
+            .agg(F.first("rows").alias("rows"), F.first("text").alias("text")))
+
+
+def fit(labelled: DataFrame, texts: DataFrame) -> Model:
+    """Fit on ``labelled`` (key, text, label 0 or 1), where ``key`` is a hash of the text; ``texts`` has (key, text) of them all.
+
+    The ratios cover every row. The hinge-loss weights are fitted in one task on the fitting sample, where a text counts
+    as often as it has rows: four in five of each label for the weights and the others to calibrate scores, at the
+    labels' shares of all rows. Without rows of both labels there is nothing to tell apart: every score is then the
+    smoothed share of label 1.
     """
     totals = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     good, bad = totals.get(1, 0), totals.get(0, 0)
@@ -116,27 +137,30 @@ def fit(labelled: DataFrame) -> Model:
     ratios = log_count_ratios(labelled)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, labels = [], []
+        rows, parts = [], []
         for batch in batches:
             rows += map(features, batch["text"])
-            labels += batch["label"].tolist()
-        label = np.array(labels, int)
-        order = np.argsort([int(r.sum()) for r in rows], kind="stable")  # the same for any order of arrival
-        rows, label = [rows[i] for i in order], label[order]
-        held = np.arange(len(rows)) % 5 == 4
-        share = np.bincount(label[~held], minlength=2)
-        if not share.all() or not held.any():
+            parts.append(batch[["key", "label", "rows"]])
+        if not rows:
+            return
+        sample = pd.concat(parts, ignore_index=True).sort_values(["label", "key"])  # the same for any order of arrival
+        rows = [rows[i] for i in sample.index]
+        label, count = sample["label"].to_numpy(int), sample["rows"].to_numpy(float)
+        held = sample.groupby("label").cumcount().to_numpy() % 5 == 4
+        share = np.bincount(label[~held], count[~held], minlength=2)
+        if not share.all():
             return
-        costs = COST * np.where(label == 1, share.sum() / (2 * share[1]), share.sum() / (2 * share[0]))
+        costs = COST * count * share.sum() / (2 * share[label])
         used = np.flatnonzero(~held)
         weights = ratios * hinge_weights([rows[i] for i in used], 2 * label[used] - 1, ratios, costs[used])
         model = Model(weights, 1.0, 0.0)
-        slope, offset = _calibrated(np.array([model.margin(rows[i]) for i in np.flatnonzero(held)]), label[held])
+        if len(set(label[held])) < 2:
+            held[:] = True  # too few texts of a label to hold any back
+        stands_for = count * (np.array([bad, good]) / np.bincount(label[held], count[held], minlength=2))[label]
+        slope, offset = _calibrated(np.array([model.margin(rows[i]) for i in np.flatnonzero(held)]), label[held], stands_for[held])
         yield pd.DataFrame({"weights": [weights.tobytes()], "slope": [slope], "offset": [offset]})
 
-    share = min(1.0, FIT_TEXTS / (good + bad))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    fitted = (drawn.select(F.col("text").cast("binary").alias("text"), "label").repartition(1)
+    fitted = (fitting_sample(labelled, texts).withColumn("text", F.col("text").cast("binary")).repartition(1)
               .mapInPandas(learn, "weights binary, slope double, offset double").collect())
     if not fitted:
         return constant
@@ -152,9 +176,9 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
     known = labels.where("doc_id is not null and quality in (0, 1)").where(~held_out)
-    taught = (documents.where("doc_id is not null").where(~held_out)
-              .select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-              .join(known.select("doc_id", F.col("quality").cast("int").alias("label")).hint("merge"), "doc_id")
-              .select("text", "label"))
+    texts = (documents.where("doc_id is not null").where(~held_out)
+             .select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text")))
+    taught = (texts.join(known.select("doc_id", F.col("quality").cast("int").alias("label")).hint("merge"), "doc_id")
+              .select("key", "text", "label"))
     rows = documents.select("doc_id", "text", held_out.alias("held_out"))
-    return map_texts(rows, "text", fit(taught), "score double, predicted int")
+    return map_texts(rows, "text", fit(taught, texts.select("key", "text")), "score double, predicted int")

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from mothcast.llm import quality_rules
+from mothcast.llm import quality_classifier, quality_rules
 from mothcast.llm.html_text import extract_text, main_text
 from mothcast.llm.license_scan import PHRASES, scan_licenses, summarise
 from mothcast.llm.quality_classifier import score_quality
@@ -194,3 +194,20 @@ def test_scores_of_held_out_texts(spark):
     without = score_quality(table, labels.where("quality = 1")).collect()
     assert {r.predicted for r in without} == {1}
     assert score_quality(table.where("false"), labels).count() == 0
+
+
+def test_a_rare_label_is_learnt_among_many_texts_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "FIT_TEXTS", 100)
+    good = [prose(s, 40) for s in range(3000)] + [prose(1, 40)] * 2000
+    bad = [" ".join(f"{w}**" for w in prose(s, 40).split()) for s in range(5000, 5030)]
+    table = documents(spark, good + bad)
+    labels = spark.range(5030).selectExpr("id as doc_id", "int(id < 5000) as quality")
+    rows = score_quality(table, labels).where("held_out").collect()
+    assert {r.predicted for r in rows if r.doc_id >= 5000} == {0}
+    assert sum(r.predicted for r in rows if r.doc_id < 5000) > 0.99 * sum(r.doc_id < 5000 for r in rows)
+
+    keyed = table.selectExpr("xxhash64(text) as key", "text", "int(doc_id < 5000) as label")
+    sample = quality_classifier.fitting_sample(keyed, keyed.select("key", "text")).collect()
+    assert len({(r.key, r.label) for r in sample}) == len(sample) <= 120
+    assert {r.text for r in sample if r.label == 0} == set(bad)
+    assert all(r.rows == good.count(r.text) for r in sample if r.label == 1)
