@@ -1,4 +1,4 @@
-"""A training mix that draws fixed-length blocks of each source's words to match target weights."""
+"""A training mix that draws blocks of equal length of each source's words to match target weights."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def shuffled(index: Column, size: Column, *seed: Column) -> Column:
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """One row per row of ``documents``: row_id, row_key, doc_id, name (of its source), size in words, and start in its source.
+    """One row per row of ``documents``: row_id, row_key, doc_id, name (of its source), size in words, start in its source, and words of the source.
 
     The words of a source form one stream, in an order that depends on the rows alone. ``name`` is '=' and the source, or '~'
     for null.
@@ -44,9 +44,10 @@ def measure(documents: DataFrame) -> DataFrame:
     inner = Window.partitionBy("name", "part").orderBy("row_key", "row_id").rowsBetween(Window.unboundedPreceding, 0)
     outer = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
     parts = (named.groupBy("name", "part").agg(F.sum("size").alias("words"))
-             .select("name", "part", (F.sum("words").over(outer) - F.col("words")).alias("before")))
+             .select("name", "part", (F.sum("words").over(outer) - F.col("words")).alias("before"),
+                     F.sum("words").over(Window.partitionBy("name")).alias("source_words")))
     return (named.withColumn("within", F.sum("size").over(inner) - F.col("size")).join(parts, ["name", "part"])
-            .select("row_id", "row_key", "doc_id", "name", "size", (F.col("before") + F.col("within")).alias("start")))
+            .select("row_id", "row_key", "doc_id", "name", "size", (F.col("before") + F.col("within")).alias("start"), "source_words"))
 
 
 def source_targets(measured: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -74,20 +75,25 @@ def source_targets(measured: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_
 def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The slots of the mix: shard, slot in the shard, source name and number of the block that fills it.
 
-    Each slot draws its source with the targets as probabilities, so every shard has multinomial source counts. The draws
-    are stratified over the whole mix: the k-th lies in the k-th of as many equal parts, in pseudorandom order of
-    slots. So a source's total is off its target by less than one block. The n-th draw of a source gets the n-th block
+    A source has as few blocks of up to ``block_words`` words as hold it, equal in length but for one word. Each slot draws
+    its source with the blocks that make up the targets as probabilities, so every shard has multinomial source counts. The
+    draws are stratified over the whole mix: the k-th lies in the k-th of as many equal parts, in pseudorandom order of
+    slots. So a source's number of blocks is off its target by less than one, and the blocks that are a word shorter, fewer
+    than ``block_words``, add less than another block. The n-th draw of a source gets the n-th block
     of the source's own pseudorandom permutation, and all its blocks are used before one comes again.
     """
     whole = Window.partitionBy()
     upto = whole.orderBy("name").rowsBetween(Window.unboundedPreceding, 0)
-    drawn = (targets.withColumn("high", F.sum("target").over(upto) / block_words)
+    drawn = (targets.where("source_size > 0").withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+             .withColumn("due", F.col("target") * F.col("blocks") / F.col("source_size"))
+             .withColumn("high", F.sum("due").over(upto))
              .withColumn("low", F.coalesce(F.lag("high").over(whole.orderBy("name")), F.lit(0.0)))
              .withColumn("slots", F.round(F.max("high").over(whole)).cast("long"))
-             .select("name", "slots", F.ceil(F.col("source_size") / block_words).alias("blocks"),
-                     F.greatest(F.ceil(F.col("low") - 0.5), F.lit(0)).alias("from"),
-                     F.least(F.ceil(F.col("high") - 0.5), "slots").alias("to"))
-             .where("to > from and blocks > 0"))
+             .withColumn("from", F.greatest(F.ceil(F.col("low") - 0.5), F.lit(0)))
+             # rounded sums must not add a block to a source that is due a whole number of them
+             .select("name", "slots", "blocks", "from",
+                     F.least(F.ceil(F.col("high") - 0.5), "slots", F.col("from") + F.ceil(F.col("due") - 1e-6)).alias("to"))
+             .where("to > from"))
     runs = (drawn.withColumn("first", F.explode(F.sequence("from", F.col("to") - 1, F.lit(RUN).cast("long"))))
             .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name", "first"))
     each = runs.withColumn("k", F.explode(F.sequence("first", F.least(F.col("first") + RUN, "to") - 1)))
@@ -103,10 +109,22 @@ def plan_mix(measured: DataFrame, targets: DataFrame, block_words: int = BLOCK_W
 
     The words of a slot are the spans with its shard and slot, in order of ``part``.
     """
-    blocks = F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words))
-    low = F.greatest(F.col("start"), F.col("block") * block_words)
-    high = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    spans = (measured.where("size > 0").withColumn("block", F.explode(blocks))
+    # the first ``longer`` blocks of a source have a word more than the others, which have ``least`` words
+    count = F.ceil(F.col("source_words") / block_words)
+    least, longer = F.col("least"), F.col("longer")
+
+    def block_of(word: Column) -> Column:
+        rest = word - longer * (least + 1)
+        return F.when(rest < 0, F.floor(word / (least + 1))).otherwise(longer + F.floor(rest / least))
+
+    def first_word(block: Column) -> Column:
+        return block * least + F.least(block, longer)
+
+    low = F.greatest(F.col("start"), first_word(F.col("block")))
+    high = F.least(F.col("start") + F.col("size"), first_word(F.col("block") + 1))
+    spans = (measured.where("size > 0")
+             .withColumn("least", F.floor(F.col("source_words") / count)).withColumn("longer", F.col("source_words") % count)
+             .withColumn("block", F.explode(F.sequence(block_of(F.col("start")), block_of(F.col("start") + F.col("size") - 1))))
              .select("name", "block", "row_id", "row_key", "doc_id", low.alias("part"), (low - F.col("start")).alias("first_word"), (high - low).alias("n_words")))
     # Spark takes the slots for a small table, as they grow out of a few rows; the hint keeps it from broadcasting them
     return draw_blocks(targets, block_words).hint("merge").join(spans, ["name", "block"])

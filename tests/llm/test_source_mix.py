@@ -44,6 +44,18 @@ def test_words_taken_come_near_the_targets(spark):
     assert sorted(rows) == sorted(words_taken(table.repartition(3)).collect())
 
 
+def test_small_sources_meet_their_targets(spark):
+    sizes = {f"s{n:03}": n for n in (10, 30, 63, 64, 65, 66, 100, 127, 129, 130, 190, 193, 257, 300)} | {"z": 20_000}
+    texts = [prose(n, n) for n in sizes.values()]
+    taken = {r.source_size: r for r in words_taken(documents(spark, texts, sources=list(sizes))).collect()}
+    assert taken[65].target == 195
+    for size, r in taken.items():
+        assert r.taken <= 3 * size
+        if r.target == 3 * size:
+            assert r.taken == 3 * size
+        assert abs(r.taken - r.target) < (64 if size <= 300 else 128)
+
+
 def test_mixed_texts_are_the_words_taken(spark):
     texts = [*ODD, *[prose(s, 300) for s in range(10)]]
     table = documents(spark, texts, sources=["x", None, "y"] * 7)
