@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mothcast.llm import (
     decontamination,
+    fill_in_middle,
     html_text,
     license_scan,
     line_dedup,
     mixing,
+    packing,
+    phrases,
     quality_classifier,
     quality_rules,
     simhash,
@@ -66,3 +70,21 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Share of benchmark passages in every document."""
     return decontamination.report_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 1,024 tokens."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document after the fill-in-the-middle transformation, and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 2,000 phrases of each language of the documents."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
