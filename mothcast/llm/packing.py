@@ -20,13 +20,19 @@ END = 0
 #: Bytes of text that are packed together. A group's ids take about twice as much memory.
 GROUP_BYTES = 2_000_000
 #: Bytes that the remembered ids of words may take in a Python worker, and about what an entry takes beside its text.
-REMEMBERED_BYTES, ENTRY_BYTES = 120_000_000, 200
+REMEMBERED_BYTES, ENTRY_BYTES = 200_000_000, 200
 #: Characters of a long text that are encoded at a time.
 STRETCH = 1_000_000
 
-# How a byte-level tokenizer splits a text before it looks for pieces. The second pattern does the same for ASCII, faster.
+# How a byte-level tokenizer splits a text before it looks for pieces. The second pattern does the same, faster, for texts
+# without characters above U+024F, whose letters, numbers and white space it lists.
 WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-ASCII_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+_L, _N, _S = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+LATIN_WORDS = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
+BEYOND_LATIN = re.compile("[^\x00-\u024f]")
+# The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the others from U+0100 on.
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: b for b in _SHOWN} | {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _SHOWN)}
 #: Between two words joined by one space, no piece crosses the start of the space.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
 
@@ -37,10 +43,8 @@ class Encoder:
     def __init__(self, definition: bytes):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition.decode())
-        # names of special tokens inside a text are ordinary text
-        self.tokenizer.encode_special_tokens = True
+        # the model alone takes words; names of special tokens inside a text are ordinary text to it
+        self.model = Tokenizer.from_str(definition.decode()).model
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -57,10 +61,10 @@ class Encoder:
         if self.held > REMEMBERED_BYTES:
             self.known.clear()
             self.held = 0
-        words = (ASCII_WORDS if text.isascii() else WORDS).findall(text)
-        new = list(set(words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        words = (WORDS if BEYOND_LATIN.search(text) else LATIN_WORDS).findall(text)
+        for word in set(words).difference(self.known):
+            pieces = self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+            self.known[word] = b"".join([piece.id.to_bytes(4, "little") for piece in pieces])
             self.held += ENTRY_BYTES + 5 * len(word)
         return b"".join(map(self.known.__getitem__, words))
 
