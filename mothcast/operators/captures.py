@@ -150,17 +150,3 @@ def monitored_municipalities(captures: DataFrame, traps: DataFrame) -> DataFrame
 def scoring_day(captures: DataFrame) -> DataFrame:
     """One row: the latest dated capture (NULL if none)."""
     return captures.agg(F.max("day").alias("day"))
-
-
-def recent_detection(captures: DataFrame, traps: DataFrame, day: Column, days: int = 3) -> DataFrame:
-    """Per municipality: 1 when the largest counts of its last ``days`` capture days up to ``day``,
-    nulls as 0, add up to 3 or more, else 0.
-
-    Only per-day maxima are needed, so this is one aggregation and a per-municipality
-    top-``days`` (limited inside each task before the shuffle), not the whole series.
-    """
-    per_day = largest_per_day(captures.where(F.col("day") <= day), traps)
-    w = Window.partitionBy("municipality_id").orderBy(F.col("day").desc())
-    last = per_day.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= days)
-    total = F.sum(F.coalesce(F.col("moths"), F.lit(0)))
-    return last.groupBy("municipality_id").agg(F.when(total >= 3, 1).otherwise(0).cast("int").alias("detected"))

@@ -514,15 +514,16 @@ def model_scoring(spark: SparkSession, tables_dir: str, model_dir: str | None =
 
 
 def daily_risk_prediction(spark: SparkSession, tables_dir: str, model_dir: str | None = None, day=None,
-                          predictions_path: str | None = None) -> DataFrame:
+                          predictions_path: str | None = None, donors: DataFrame | None = None) -> DataFrame:
     """Probability, detection flag and risk class of every municipality on the scoring day.
 
-    With ``predictions_path`` the day's rows there are replaced by the new ones.
+    ``donors`` (municipality_id) limits the monitored municipalities that others are estimated from. With
+    ``predictions_path`` the day's rows there are replaced by the new ones.
     """
     model_dir = _ensure_model(spark, tables_dir, model_dir)
     t = Tables(spark, tables_dir)
     d = _scoring_day(t) if day is None else _day(day)
-    out = pr.predict_day(t.weather, t.municipalities, t.forecasts, t.captures, t.traps, model_dir, d)
+    out = pr.predict_day(t.weather, t.municipalities, t.forecasts, t.captures, t.traps, model_dir, d, donors)
     return out if predictions_path is None else _store_predictions(out, d, predictions_path)
 
 
