@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, tables_dir)`` plus keyword parameters and returns a DataFrame;
 nothing is collected. Jobs that change a table return the table after the change and,
-given an output path, commit it with :mod:`mothcast.sources.sinks`.
+given an output path, commit it with :mod:`mothcast.sources.snapshots`, which also reads it.
 
 Defaults that depend on "today" are taken from the data: the run day is the landing day
 of the newest station responses, and the scoring day is the latest capture day.
@@ -28,7 +28,7 @@ from mothcast.operators.scaling import standardise
 from mothcast.plans import features as ft
 from mothcast.plans import model as risk_model
 from mothcast.plans import prediction as pr
-from mothcast.sources import sinks
+from mothcast.sources import sinks, snapshots
 from mothcast.sources.forecast_payloads import ingest_forecast_payloads
 from mothcast.sources.station_payloads import ingest_station_payloads
 from mothcast.sources.tables import Tables, day_lit, weather_days
@@ -312,7 +312,7 @@ def _quarantine(rejected: DataFrame, path: str | None, table_path: str | None) -
     """Keep rejected responses, each once, in ``path`` or else beside the table that the others go to."""
     path = path or (f"{table_path.rstrip('/')}.quarantine" if table_path else None)
     if path:
-        sinks.append_new(rejected, path, "request_id")
+        snapshots.append_new(rejected, path, "request_id")
 
 
 def station_payload_ingest(spark: SparkSession, tables_dir: str, batch_path: str | None = None,
@@ -322,9 +322,8 @@ def station_payload_ingest(spark: SparkSession, tables_dir: str, batch_path: str
     _quarantine(ing.quarantine, quarantine_path, batch_path)
     if batch_path is None:
         return ing.daily
-    sinks.settle(spark, batch_path)
-    sinks.rewrite_table(ing.daily, batch_path)
-    return spark.read.parquet(batch_path)
+    snapshots.overwrite(ing.daily, batch_path)
+    return snapshots.read(spark, batch_path)
 
 
 def forecast_payload_ingest(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -338,18 +337,18 @@ def incremental_weather_load(spark: SparkSession, tables_dir: str, run_day=None,
                              weather_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
     """The weather table after appending each station's new days up to run day - 1.
 
-    With ``weather_path`` the new rows are appended there. The batch is relative to the stored table, and what a
-    stopped run had staged gets in first, so a rerun or a restart appends nothing twice and loses nothing.
+    With ``weather_path`` the new rows are appended there. The batch is relative to the stored table, so a rerun, also
+    after a stop, appends nothing twice and loses nothing.
     """
     t = Tables(spark, tables_dir)
     ing = ingest_station_payloads(t.station_payloads)
-    stored = t.weather if weather_path is None else sinks.read_settled(spark, weather_path)
+    stored = t.weather if weather_path is None else snapshots.read(spark, weather_path)
     run = _run_day(t, run_day)
     if weather_path is not None:
         batch = mt.new_weather_rows(stored, ing.daily, t.stations, run, _day(start_day))
         _quarantine(ing.quarantine, quarantine_path, weather_path)
-        sinks.append_table(batch, weather_path)
-        return spark.read.parquet(weather_path)
+        snapshots.append(batch, weather_path)
+        return snapshots.read(spark, weather_path)
     return mt.incremental_load(stored, ing.daily, t.stations, run, _day(start_day))
 
 
@@ -358,17 +357,18 @@ def weather_range_refresh(spark: SparkSession, tables_dir: str, ranges: DataFram
     """The weather table with each repair range replaced by freshly parsed rows.
 
     ``ranges`` (station_id, first_day, last_day) defaults to the landed requests that
-    re-fetch stored days. With ``weather_path`` the table there is rewritten in place.
+    re-fetch stored days. With ``weather_path`` the files there that hold such days are rewritten.
     """
     t = Tables(spark, tables_dir)
-    stored = t.weather if weather_path is None else sinks.read_settled(spark, weather_path)
+    stored = t.weather if weather_path is None else snapshots.read(spark, weather_path)
     if ranges is None:
         ranges = mt.repair_ranges(t.station_payloads, stored)
-    out = mt.refresh_ranges(stored, ingest_station_payloads(t.station_payloads).daily, ranges)
-    if weather_path is not None:
-        sinks.rewrite_table(out, weather_path)
-        return spark.read.parquet(weather_path)
-    return out
+    daily = ingest_station_payloads(t.station_payloads).daily
+    if weather_path is None:
+        return mt.refresh_ranges(stored, daily, ranges)
+    filled = sinks.materialise(mt.filled_ranges(daily, ranges), "ranges")
+    snapshots.change(spark, weather_path, lambda rows: mt.in_ranges(rows, filled), lambda rows: mt.refresh_ranges(rows, daily, filled))
+    return snapshots.read(spark, weather_path)
 
 
 def weather_range_delete(spark: SparkSession, tables_dir: str, station_id=None, first_day=None, last_day=None,
@@ -378,50 +378,50 @@ def weather_range_delete(spark: SparkSession, tables_dir: str, station_id=None,
     Defaults remove the first 30 stored days of the station with the smallest id.
     """
     t = Tables(spark, tables_dir)
-    stored = t.weather if weather_path is None else sinks.read_settled(spark, weather_path)
+    stored = t.weather if weather_path is None else snapshots.read(spark, weather_path)
     if station_id is None:
         first = stored.groupBy("station_id").agg(F.min("day").alias("d")).orderBy("station_id").first()
         station_id, first_day = first["station_id"], first["d"]
         last_day = F.date_add(day_lit(first_day), 29)
-    out = mt.delete_range(stored, F.lit(station_id), _day(first_day), _day(last_day))
-    if weather_path is not None:
-        sinks.rewrite_table(out, weather_path)
-        return spark.read.parquet(weather_path)
-    return out
+    bounds = F.lit(station_id), _day(first_day), _day(last_day)
+    if weather_path is None:
+        return mt.delete_range(stored, *bounds)
+    snapshots.change(spark, weather_path, lambda rows: rows.where(mt.of_range(*bounds)), lambda rows: mt.delete_range(rows, *bounds))
+    return snapshots.read(spark, weather_path)
 
 
 def forecast_replace(spark: SparkSession, tables_dir: str, forecasts_path: str | None = None,
                      quarantine_path: str | None = None) -> DataFrame:
     """The forecast table with each municipality's rows replaced by its latest valid response."""
     t = Tables(spark, tables_dir)
-    stored = t.forecasts if forecasts_path is None else sinks.read_settled(spark, forecasts_path)
+    stored = t.forecasts if forecasts_path is None else snapshots.read(spark, forecasts_path)
     ing = ingest_forecast_payloads(t.forecast_payloads)
-    out = mt.replace_forecasts(stored, ing.daily)
-    if forecasts_path is not None:
-        _quarantine(ing.quarantine, quarantine_path, forecasts_path)
-        sinks.rewrite_table(out, forecasts_path)
-        return spark.read.parquet(forecasts_path)
-    return out
+    if forecasts_path is None:
+        return mt.replace_forecasts(stored, ing.daily)
+    _quarantine(ing.quarantine, quarantine_path, forecasts_path)
+    served = ing.daily.select("municipality_id").distinct()
+    snapshots.change(spark, forecasts_path, lambda rows: rows.join(served, "municipality_id", "left_semi"),
+                     lambda rows: mt.replace_forecasts(rows, ing.daily))
+    return snapshots.read(spark, forecasts_path)
 
 
 def capture_insert(spark: SparkSession, tables_dir: str, batch: DataFrame, captures_path: str | None = None) -> DataFrame:
     """The captures table with ``batch`` (trap_id, day, moths) added under new ids; ``captures_path`` gets only the new rows."""
-    stored = Tables(spark, tables_dir).captures if captures_path is None else sinks.read_settled(spark, captures_path)
+    stored = Tables(spark, tables_dir).captures if captures_path is None else snapshots.read(spark, captures_path)
     new = mt.numbered_captures(stored, batch)
     if captures_path is None:
         return stored.select(*new.columns).unionByName(new)
-    sinks.append_table(new, captures_path)
-    return spark.read.parquet(captures_path)
+    snapshots.append(new, captures_path)
+    return snapshots.read(spark, captures_path)
 
 
 def capture_delete(spark: SparkSession, tables_dir: str, ids: DataFrame, captures_path: str | None = None) -> DataFrame:
-    """The captures table without the rows of ``ids`` (capture_id); the table at ``captures_path`` is rewritten if given."""
-    stored = Tables(spark, tables_dir).captures if captures_path is None else sinks.read_settled(spark, captures_path)
-    out = mt.delete_captures(stored, ids)
+    """The captures table without the rows of ``ids`` (capture_id), also in the table at ``captures_path`` if given."""
+    stored = Tables(spark, tables_dir).captures if captures_path is None else snapshots.read(spark, captures_path)
     if captures_path is None:
-        return out
-    sinks.rewrite_table(out, captures_path)
-    return spark.read.parquet(captures_path)
+        return mt.delete_captures(stored, ids)
+    snapshots.change(spark, captures_path, lambda rows: rows.join(ids, "capture_id", "left_semi"), lambda rows: mt.delete_captures(rows, ids))
+    return snapshots.read(spark, captures_path)
 
 
 def station_lookup(spark: SparkSession, tables_dir: str, station_ids: DataFrame | None = None) -> DataFrame:
@@ -528,28 +528,41 @@ def daily_risk_prediction(spark: SparkSession, tables_dir: str, model_dir: str |
 
 
 def _store_predictions(scores: DataFrame, day: Column, path: str) -> DataFrame:
-    """Replace the rows of ``day`` in the predictions at ``path`` by ``scores``, which are returned."""
+    """Replace the rows of ``day`` in the predictions at ``path`` by ``scores``, which are returned.
+
+    Every file holds one day, so those of other days stay as they are.
+    """
     scores = sinks.materialise(scores, "predictions-batch")
-    stored = sinks.read_settled(scores.sparkSession, path)
-    sinks.rewrite_table(mt.replace_predictions(stored, day, scores.drop("day")), path)
+    snapshots.change(scores.sparkSession, path, lambda rows: rows.where(F.col("day") == day),
+                     lambda rows: mt.replace_predictions(rows, day, scores.drop("day")), split_by="day")
     return scores
 
 
+def prediction_replace(spark: SparkSession, tables_dir: str, day, batch: DataFrame, predictions_path: str | None = None) -> DataFrame:
+    """The predictions table with all rows of ``day`` replaced by ``batch`` (municipality_id, probability, detected, risk).
+
+    With ``predictions_path`` the day is replaced in the table there. An empty batch leaves the day without rows.
+    """
+    if predictions_path is None:
+        return mt.replace_predictions(Tables(spark, tables_dir).predictions, _day(day), batch)
+    _store_predictions(batch, _day(day), predictions_path)
+    return snapshots.read(spark, predictions_path)
+
+
 def daily_cycle(spark: SparkSession, tables_dir: str, store_dir: str | None = None, model_dir: str | None = None,
                 run_day=None) -> DataFrame:
     """The morning run: load the landed weather and forecasts, then score every municipality from the updated tables.
 
     The tables weather, forecasts and predictions in ``store_dir`` are changed, and rejected responses are kept beside them.
     Where the store lacks one, it starts as a copy of that in ``tables_dir``; the other tables are only read. Each step
-    commits its table as a whole and finishes what an earlier run left, so the run can be repeated after a stop anywhere.
+    commits its table as a whole, relative to what is stored, so the run can be repeated after a stop anywhere.
     Returns the scores of the latest capture day.
     """
     t = Tables(spark, tables_dir)
     store = (store_dir or _own_folder(spark, "stores", tables_dir)).rstrip("/")
     for name in ("weather", "forecasts", "predictions"):
-        sinks.settle(spark, f"{store}/{name}")
-        if not sinks.path_exists(spark, f"{store}/{name}"):
-            sinks.rewrite_table(getattr(t, name), f"{store}/{name}")
+        if not snapshots.exists(spark, f"{store}/{name}"):
+            snapshots.overwrite(getattr(t, name), f"{store}/{name}", split_by="day" if name == "predictions" else None)
     model_dir = _ensure_model(spark, tables_dir, model_dir)
     weather = incremental_weather_load(spark, tables_dir, run_day, weather_path=f"{store}/weather")
     forecasts = forecast_replace(spark, tables_dir, forecasts_path=f"{store}/forecasts")

@@ -1,13 +1,8 @@
-"""Committing tables.
-
-Tables are Parquet folders. Appends and rewrites are first written beside the table and then moved into place by
-renaming. A stop at any point leaves the table as it was, or a change that the next run finishes before it reads.
-"""
+"""Folders that jobs write to: the shared checkpoint folder, staged results and stored models."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +32,7 @@ def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop's file system of ``path``, and its path class."""
     to_path = spark._jvm.org.apache.hadoop.fs.Path
     return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
@@ -45,76 +40,24 @@ def _file_system(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on whatever store ``path`` names."""
-    files, to_path = _file_system(spark, path)
+    files, to_path = file_system(spark, path)
     return files.exists(to_path(path))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is one file, not a folder of files."""
-    files, to_path = _file_system(spark, path)
+    files, to_path = file_system(spark, path)
     return files.exists(to_path(path)) and files.getFileStatus(to_path(path)).isFile()
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
-    files, to_path = _file_system(spark, path)
-    return sorted(s.getPath().getName() for s in files.listStatus(to_path(path))) if files.exists(to_path(path)) else []
-
-
 def _move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, which either happens as a whole or not at all."""
-    files, to_path = _file_system(spark, source)
+    files, to_path = file_system(spark, source)
     files.mkdirs(to_path(target).getParent())
     if not files.rename(to_path(source), to_path(target)):
         raise OSError(f"could not move {source} to {target}")
 
 
-def _stage(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` under ``folder``; the result's name loses its ending once it is complete."""
-    ready = f"{folder}/{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(f"{ready}.part")
-    _move(df.sparkSession, f"{ready}.part", ready)
-    return ready
-
-
-def settle(spark: SparkSession, path: str) -> None:
-    """Finish the changes of the table at ``path`` that were complete on disk when an earlier run stopped."""
-    path = path.rstrip("/")
-    for name in _children(spark, f"{path}.next"):
-        if not name.endswith(".part") and not path_exists(spark, path) and path_exists(spark, f"{path}.replaced/{name}"):
-            _move(spark, f"{path}.next/{name}", path)
-    for batch in _children(spark, f"{path}.appends"):
-        if not batch.endswith(".part"):
-            for file in _children(spark, f"{path}.appends/{batch}"):
-                if file.startswith("part-"):
-                    _move(spark, f"{path}.appends/{batch}/{file}", f"{path}/{file}")
-    spark.catalog.refreshByPath(path)
-
-
-def read_settled(spark: SparkSession, path: str) -> DataFrame:
-    """The table at ``path`` after :func:`settle`. Jobs that change a table read it this way."""
-    settle(spark, path)
-    return spark.read.parquet(path)
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the unpartitioned table at ``path``.
-
-    The batch is written beside the table first and its files then move in one by one. A run that stops in between
-    leaves the other files to the next :func:`settle`, so a batch gets in whole or, if it was never complete, not at all.
-    """
-    _stage(df, f"{path.rstrip('/')}.appends")
-    settle(df.sparkSession, path)
-
-
-def append_new(df: DataFrame, path: str, key: str) -> None:
-    """Append the rows of ``df`` whose ``key`` the table at ``path`` does not have yet."""
-    spark = df.sparkSession
-    settle(spark, path)
-    if path_exists(spark, path):
-        df = df.join(spark.read.parquet(path).select(key).distinct(), key, "left_anti").select(*df.columns)
-    append_table(df, path)
-
-
 def put_in_place(spark: SparkSession, ready: str, path: str) -> None:
     """Let the complete folder ``ready``, from ``<path>.next``, take the place of ``path`` by renaming.
 
@@ -124,9 +67,3 @@ def put_in_place(spark: SparkSession, ready: str, path: str) -> None:
         _move(spark, path, f"{path}.replaced/{ready.rsplit('/', 1)[1]}")
     _move(spark, ready, path)
     spark.catalog.refreshByPath(path)
-
-
-def rewrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` with ``df``, which may have been read from ``path``."""
-    path = path.rstrip("/")
-    put_in_place(df.sparkSession, _stage(df, f"{path}.next", partition_by), path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mothcast import schemas
+from mothcast.sources import snapshots
 from mothcast.sources.sinks import path_exists
 
 
@@ -34,8 +35,7 @@ def _null_nan(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` with its declared schema; doubles have NaN as NULL."""
     schema = schemas.TABLES.get(name)
-    reader = spark.read
-    df = reader.parquet(table_path(spark, root, name))
+    df = snapshots.read(spark, table_path(spark, root, name))
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return _null_nan(df)

@@ -15,6 +15,7 @@ from mothcast.operators.weather import phenology
 from mothcast.plans import features as ft
 from mothcast.plans import jobs
 from mothcast.plans import model as risk_model
+from mothcast.sources import snapshots
 from mothcast.sources.tables import Tables, day_lit, weather_days
 from tests.conftest import data_dir
 
@@ -132,12 +133,12 @@ def test_daily_cycle_can_be_repeated(spark, scratch_dir):
     contents = []
     for _ in range(2):
         scores = jobs.daily_cycle(spark, folder, store, model_dir).toPandas()
-        contents.append([sorted(map(str, spark.read.parquet(f"{store}/{name}").collect())) for name in ("weather", "forecasts", "predictions")])
+        contents.append([sorted(map(str, snapshots.read(spark, f"{store}/{name}").collect())) for name in ("weather", "forecasts", "predictions")])
     assert contents[0] == contents[1]
     loaded = jobs.incremental_weather_load(spark, folder)
-    assert contents[0][0] == sorted(map(str, loaded.select(spark.read.parquet(f"{store}/weather").columns).collect()))
+    assert contents[0][0] == sorted(map(str, loaded.select(snapshots.read(spark, f"{store}/weather").columns).collect()))
     stale = jobs.daily_risk_prediction(spark, folder, model_dir=model_dir)
     assert len(scores) > stale.count() and scores["municipality_id"].is_unique
-    stored = spark.read.parquet(f"{store}/predictions").where(F.col("day") == scores["day"][0])
+    stored = snapshots.read(spark, f"{store}/predictions").where(F.col("day") == scores["day"][0])
     assert stored.count() == len(scores)
-    assert spark.read.parquet(f"{store}/weather.quarantine").count() > 0
+    assert snapshots.read(spark, f"{store}/weather.quarantine").count() > 0

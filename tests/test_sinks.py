@@ -4,7 +4,7 @@ import os
 import pytest
 
 from mothcast.plans import jobs
-from mothcast.sources import sinks
+from mothcast.sources import snapshots
 from mothcast.sources.tables import read_table
 from mothcast.streaming import changelog
 from tests.conftest import data_dir
@@ -15,16 +15,18 @@ class Stopped(Exception):
 
 
 def _stopping(monkeypatch, after: int):
-    """Let the run stop at the move that follows ``after`` others."""
-    moves, move = [], sinks._move
+    """Let the run stop before it writes the list of files after ``after`` // 2 others, or if odd, half-way through it."""
+    puts, put = [], snapshots._put
 
-    def counted(*args):
-        if len(moves) == after:
+    def counted(spark, file, text):
+        if len(puts) == after // 2:
+            if after % 2:
+                put(spark, file, text[:len(text) // 2])
             raise Stopped
-        moves.append(args)
-        move(*args)
+        puts.append(file)
+        put(spark, file, text)
 
-    monkeypatch.setattr(sinks, "_move", counted)
+    monkeypatch.setattr(snapshots, "_put", counted)
 
 
 @pytest.mark.parametrize("job", [jobs.incremental_weather_load, jobs.weather_range_refresh])
@@ -45,7 +47,7 @@ def test_a_stop_between_any_two_steps_loses_nothing(spark, scratch_dir, monkeypa
         for _ in range(2):
             assert sorted(map(str, job(spark, folder, weather_path=table).collect())) == expected
         stops += 1
-    assert stops >= 3
+    assert stops >= 2
 
 
 def test_captures_are_committed(spark, scratch_dir):
@@ -58,14 +60,14 @@ def test_captures_are_committed(spark, scratch_dir):
     assert jobs.capture_insert(spark, folder, batch, table).where(f"capture_id > {top}").collect() == [(top + 1, 1, datetime.date(2024, 7, 15), 4)]
     assert before <= set(os.listdir(table))
     left = jobs.capture_delete(spark, folder, spark.createDataFrame([(top + 1,)], "capture_id long"), table)
-    assert sorted(left.collect()) == sorted(stored.collect()) and spark.read.parquet(table).count() == stored.count()
+    assert sorted(left.collect()) == sorted(stored.collect()) and snapshots.read(spark, table).count() == stored.count()
 
 
 def test_quarantine_keeps_each_response_once(spark, scratch_dir):
     folder, table = data_dir("sf0.01"), os.path.join(scratch_dir, "batch")
     for _ in range(2):
         daily = jobs.station_payload_ingest(spark, folder, batch_path=table)
-    kept = spark.read.parquet(table + ".quarantine")
+    kept = snapshots.read(spark, table + ".quarantine")
     assert kept.count() == kept.select("request_id").distinct().count() > 0
     assert daily.count() == jobs.station_payload_ingest(spark, folder).count()
 
