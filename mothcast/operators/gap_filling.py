@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mothcast.operators.knn import grid_nearest_geo
+from mothcast.operators.knn import nearest_on_earth
 from mothcast.sources.sinks import require_checkpoint_dir
 
 TEMPERATURES = ("t_max", "t_mean", "t_min")
@@ -31,7 +31,7 @@ def _estimates(measured: DataFrame, stations: DataFrame) -> DataFrame:
     others = placed.withColumnRenamed("station_id", "other_id")
     while True:
         asking = placed.join(missing.select("station_id").distinct(), "station_id", "left_semi")
-        near = (grid_nearest_geo(asking, others, min(reach, total) + 1, "station_id", "other_id")
+        near = (nearest_on_earth(asking, others, min(reach, total) + 1, "station_id", "other_id")
                 .where("station_id <> other_id").select("station_id", "other_id", "distance_km"))
         value = F.col("value") + F.lit(LAPSE_RATE) * (F.col("other_altitude") - F.col("altitude"))
         answered = (missing.join(near, "station_id").join(known, ["other_id", "day", "measure"])

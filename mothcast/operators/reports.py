@@ -100,21 +100,15 @@ def lowest_risk(predictions: DataFrame, day: Column, n: int = 40) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "municipality_id", "probability")
 
 
-def nearest_stations(municipalities: DataFrame, stations: DataFrame, k: int = 5,
-                     cell_degrees: float = 1.0) -> DataFrame:
-    """Each municipality's ``k`` nearest stations by great-circle distance.
-
-    Candidates come from a grid of ``cell_degrees`` cells searched in growing rings
-    (see :func:`mothcast.operators.knn.grid_nearest`), so no municipality is paired
-    with every station.
-    """
-    from mothcast.operators.knn import grid_nearest_geo
+def nearest_stations(municipalities: DataFrame, stations: DataFrame, k: int = 5) -> DataFrame:
+    """Each municipality's ``k`` nearest stations by great-circle distance."""
+    from mothcast.operators.knn import nearest_on_earth
 
     m = municipalities.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "municipality_id", "lat", "lon", F.col("altitude").alias("_ma"))
     s = stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "station_id", "lat", "lon", F.col("altitude").alias("_sa"))
-    nn = grid_nearest_geo(m, s, k=k, cell_degrees=cell_degrees)
+    nn = nearest_on_earth(m, s, k=k)
     return nn.join(m.select("municipality_id", "_ma"), "municipality_id").join(
         s.select("station_id", "_sa"), "station_id").select(
         "municipality_id", F.col("rank").cast("int"), "station_id", "distance_km",
