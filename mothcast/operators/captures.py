@@ -4,7 +4,7 @@ Counts are keyed by hand on Monday, Wednesday and Friday, so three consecutive c
 rows stand for one week. Within a municipality the rows of all its traps interleave,
 ordered by (day, trap_id, capture_id). Row-offset logic uses
 :func:`mothcast.operators.neighbours.with_neighbours` with one chunk per day, so a hot
-municipality or trap is spread over as many tasks as it has days.
+municipality or trap is spread over as many tasks as it has busy days.
 """
 
 from __future__ import annotations

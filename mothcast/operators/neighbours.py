@@ -1,23 +1,12 @@
 """Neighbouring rows of an ordered series, without holding a whole series in one task.
 
-Row-offset windows (``lag``/``lead``, "the 3 rows before") normally need
-``Window.partitionBy(series)``, which sends every row of a series to one task. A trap
-that logs many counts a day, or a municipality with many traps, can hold a large share
-of all rows, so this module splits each series into chunks (e.g. one per day), computes
-offsets inside each chunk with an ordinary window, and fetches the few rows that cross a
-chunk boundary from a small per-chunk summary:
+Row-offset windows (``lag`` and ``lead``) by series send every row of a series to one task. A trap that logs many counts a
+day can hold a large share of all rows, so each series is cut into chunks, e.g. days:
 
-1. window per (series, chunk): position, chunk size, in-chunk lags and leads;
-2. per chunk, its first ``after`` and last ``before`` rows, taken with per-chunk top-k
-   windows that Spark limits inside each task before the shuffle (a bounded
-   ``collect_list`` of at most ``before + after`` structs per chunk);
-3. a window over the summaries (one row per chunk, bounded by calendar days) gathers
-   the boundary rows of the ``before`` preceding and ``after`` following chunks;
-4. a join on (series, chunk) attaches them back; no exchange is needed on the big side,
-   which is already partitioned by (series, chunk) from step 1.
-
-Each chunk has at least one row, so ``k`` neighbouring chunks always hold the ``k``
-nearest rows on that side.
+1. A window by (series, chunk) gives every row its position in the chunk.
+2. Rows near the ends of their chunks go to the window of the series, which so has a bounded number of rows per chunk. Rows
+   of large chunks go to a window of their own chunk. Those near its ends are copied to both, and each row takes its
+   neighbours from the window that has them all.
 """
 
 from __future__ import annotations
@@ -28,81 +17,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _chunk_edges(df: DataFrame, keys: list[str], order: Sequence[str], value: Column, before: int,
-                 after: int) -> DataFrame:
-    """Per chunk: its first ``after`` values (``_head``) and last ``before`` values (``_tail``), in order.
-
-    Each side is a ``row_number() <= k`` filter, which Spark plans as a WindowGroupLimit:
-    every task keeps at most k rows per chunk before the shuffle, so this branch moves
-    a few rows per chunk instead of the whole input.
-    """
-    def edge(k: int, descending: bool, name: str) -> DataFrame:
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() if descending else F.col(c).asc() for c in order])
-        ranked = df.select(*keys, value.alias("_v"), *order).withColumn("_r", F.row_number().over(w))
-        kept = ranked.where(F.col("_r") <= k)
-        sign = -1 if descending else 1
-        grouped = kept.groupBy(*keys).agg(
-            F.array_sort(F.collect_list(F.struct((F.col("_r") * sign).alias("p"), F.col("_v").alias("v")))).alias(name))
-        return grouped.select(*keys, F.transform(name, lambda x: x["v"]).alias(name))
-
-    sides = []
-    if after:
-        sides.append(edge(after, False, "_head"))
-    if before:
-        sides.append(edge(before, True, "_tail"))
-    out = sides[0]
-    for other in sides[1:]:
-        out = out.join(other, keys)
-    return out
-
-
 def with_neighbours(df: DataFrame, series: Sequence[str], chunk: str, order: Sequence[str],
                     value: Column, before: int, after: int, prefix: str = "nb") -> DataFrame:
     """Attach the ``before`` preceding and ``after`` following rows' ``value``.
 
     Rows of one series are ordered by ``chunk`` then ``order`` (which must make the
-    order total). Adds ``{prefix}_prev_{j}`` for j = 1..before and ``{prefix}_next_{j}``
+    order total; no chunk is null). Adds ``{prefix}_prev_{j}`` for j = 1..before and ``{prefix}_next_{j}``
     for j = 1..after, NULL where the series has no such row, plus ``{prefix}`` holding
     the row's own value.
     """
-    series = list(series)
-    keys = series + [chunk]
-    in_chunk = Window.partitionBy(*keys).orderBy(*order)
-    whole_chunk = Window.partitionBy(*keys)
-
-    v = f"{prefix}"
-    base = (
-        df.withColumn(v, value)
-        .withColumn("_pos", F.row_number().over(in_chunk))
-        .withColumn("_cnt", F.count(F.lit(1)).over(whole_chunk))
-    )
-    for j in range(1, before + 1):
-        base = base.withColumn(f"_lag{j}", F.lag(v, j).over(in_chunk))
-    for j in range(1, after + 1):
-        base = base.withColumn(f"_lead{j}", F.lead(v, j).over(in_chunk))
-
-    pos, cnt = F.col("_pos"), F.col("_cnt")
-    if not before and not after:
-        return base.drop("_pos", "_cnt")
-    summary = _chunk_edges(df, keys, list(order), value, before, after)
-    across = Window.partitionBy(*series).orderBy(chunk)
-    halo_cols = []
-    if before:
-        earlier = F.flatten(F.collect_list("_tail").over(across.rowsBetween(-before, -1)))
-        halo_cols.append(F.slice(earlier, F.greatest(F.size(earlier) - before + 1, F.lit(1)), before).alias("_before"))
-    if after:
-        later = F.flatten(F.collect_list("_head").over(across.rowsBetween(1, after)))
-        halo_cols.append(F.slice(later, 1, after).alias("_after"))
-    halos = summary.select(*keys, *halo_cols)
-
-    joined = base.join(halos, keys, "inner")
-    out = []
-    for j in range(1, before + 1):
-        fallback = F.get(F.col("_before"), F.size("_before") - (F.lit(j) - pos) - 1)
-        out.append(F.when(pos > j, F.col(f"_lag{j}")).otherwise(fallback).alias(f"{prefix}_prev_{j}"))
-    for j in range(1, after + 1):
-        fallback = F.get(F.col("_after"), pos + j - cnt - 1)
-        out.append(F.when(pos + j <= cnt, F.col(f"_lead{j}")).otherwise(fallback).alias(f"{prefix}_next_{j}"))
-    drop = ["_pos", "_cnt", "_before", "_after"] + [f"_lag{j}" for j in range(1, before + 1)] + [
-        f"_lead{j}" for j in range(1, after + 1)]
-    return joined.select("*", *out).drop(*[c for c in drop if c in joined.columns])
+    # rows with ``reach`` others on each side of them in their chunk need no other chunk
+    reach = max(before, after)
+    in_chunk = Window.partitionBy(*series, chunk)
+    left, right = F.col("_left"), F.col("_all") - F.col("_left") - 1
+    placed = (df.withColumn(prefix, value).withColumn("_left", F.row_number().over(in_chunk.orderBy(*order)) - 1)
+              .withColumn("_all", F.count("*").over(in_chunk)))
+    edge = (left < 2 * reach) | (right < 2 * reach)
+    inner = (left >= reach) & (right >= reach)
+    # null is the window of the series
+    own, whole = F.col(chunk), F.lit(None).cast(df.schema[chunk].dataType)
+    large = F.col("_all") > 4 * reach
+    windows = F.when(~large, F.array(whole)).when(edge, F.array(whole, own)).otherwise(F.array(own))
+    rows = placed.select("*", (large & inner).alias("_inner"), F.explode(windows).alias("_window")).drop("_left", "_all")
+    w = Window.partitionBy(*series, "_window").orderBy(chunk, *order)
+    found = rows.select("*", *[F.lag(prefix, j).over(w).alias(f"{prefix}_prev_{j}") for j in range(1, before + 1)],
+                        *[F.lead(prefix, j).over(w).alias(f"{prefix}_next_{j}") for j in range(1, after + 1)])
+    return found.where(F.col("_inner") == F.col("_window").isNotNull()).drop("_inner", "_window")

@@ -74,7 +74,8 @@ def start_weather_stream(spark: SparkSession, source_path: str, root: str, files
     parsed = parse_station_payloads(_source(spark, source_path, schemas.STATION_PAYLOADS, files_per_trigger,
                                             name_filter))
     quarantine = parsed.where(F.col("reason").isNotNull()).select("request_id", "station_id", "reason")
-    valid = parsed.where(F.col("reason").isNull())
+    # a request whose days run backwards covers none
+    valid = parsed.where(F.col("reason").isNull() & (F.col("date_from") <= F.col("date_to")))
     per_day = valid.select(
         "station_id", "request_group", "requested_at", "request_id", "readings",
         F.explode(F.sequence("date_from", "date_to")).alias("day"),

@@ -110,3 +110,25 @@ def test_capture_lags_and_label_lags(spark):
     ll = cap.label_lags(per_day).orderBy("day").collect()
     assert [r["label_5"] for r in ll] == [0, 0, 0, 0, 0, 0, 1, 0, 1, 0]
     assert [r["label_8"] for r in ll] == [0] * 8 + [0, 1]
+
+
+def test_neighbours_across_small_and_large_days(spark):
+    """Days of 1 to 40 rows, so that some rows see their neighbours through the day's window and others through the series'."""
+    import random
+
+    from mothcast.operators.neighbours import with_neighbours
+
+    draw = random.Random(3)
+    rows = [(s, d, i) for s in range(3) for d in range(25) for i in range(draw.choice([1, 2, 3, 12, 13, 14, 40]))]
+    df = spark.createDataFrame(draw.sample(rows, len(rows)), "s int, d int, i int")
+    for before, after in ((3, 3), (3, 0), (1, 2)):
+        found = with_neighbours(df, ["s"], "d", ["i"], F.struct("d", "i"), before, after).collect()
+        assert len(found) == len(rows)
+        names = [f"nb_prev_{j}" for j in range(1, before + 1)] + [f"nb_next_{j}" for j in range(1, after + 1)]
+        offsets = [*range(-1, -before - 1, -1), *range(1, after + 1)]
+        for r in found:
+            series = [x for x in rows if x[0] == r.s]
+            at = series.index((r.s, r.d, r.i))
+            for name, k in zip(names, offsets):
+                expected = series[at + k][1:] if 0 <= at + k < len(series) else None
+                assert r[name] == expected, (r, name)

@@ -33,7 +33,8 @@ def test_date_filter_reaches_the_scan(spark):
     assert "ReadSchema: struct<station_id:bigint,day:date,t_max:double,t_min:double>" in plan
 
 
-@pytest.mark.parametrize("name, weather, captures", [("training_set", 1, 4), ("legacy_training_set", 1, 4),
+@pytest.mark.parametrize("name, weather, captures", [("training_set", 1, 2), ("legacy_training_set", 1, 2),
+                                                     ("trap_pressure", 0, 1), ("trap_pressure_per_trap", 0, 1),
                                                      ("serving_features", 1, 1), ("capture_lags", 0, 1)])
 def test_feature_tables_read_their_sources_few_times(spark, name, weather, captures):
     plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
