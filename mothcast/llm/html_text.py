@@ -68,9 +68,8 @@ ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^
 HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Elements with a hint within each other that are told apart; deeper ones count as part of the last.
-MOST_HINTS = 32
-
+#: Mostly linked blocks in a row that make a menu inside an article. Fewer are headings, sources or bylines.
+MENU = 3
 #: Characters up to which a block is short, and from which on it is long.
 SHORT, LONG = 70, 200
 #: Shares of stop words that make a block surely or possibly text, and of linked characters that rule it out.
@@ -83,13 +82,17 @@ FITTING_STOPS = 0.25
 class Block:
     """A run of text between block elements, the characters of it in links, and the content element it is in.
 
-    ``doubtful`` numbers the elements around it whose names only hint at text of another kind.
+    ``doubtful`` is the number of the innermost element around it whose name only hints at text of another kind, or 0.
     """
 
     text: str
     linked: int
     place: int
-    doubtful: tuple[int, ...] = ()
+    doubtful: int = 0
+
+    @property
+    def mostly_linked(self) -> bool:
+        return self.linked > MANY_LINKS * len(self.text)
 
 
 def _mark(attributes: str) -> bool | None:
@@ -163,14 +166,21 @@ class _OpenElements:
             self.cut(at)
 
 
-def _without_doubtful(page: list[Block]) -> list[Block]:
-    """Leave out the elements with a hint that do not hold a long text besides links."""
-    held: defaultdict[int, int] = defaultdict(int)
+def _without_doubtful(page: list[Block], outer: list[int]) -> list[Block]:
+    """Leave out the elements with a hint that do not hold a long text besides links.
+
+    ``outer`` has for each such element the next one around it, which has a smaller number.
+    """
+    held = [0] * len(outer)
     for block in page:
-        if len(block.text) >= SHORT and block.linked <= MANY_LINKS * len(block.text):
-            for element in block.doubtful:
-                held[element] += len(block.text)
-    return [b for b in page if all(held[e] >= LONG for e in b.doubtful)]
+        if len(block.text) >= SHORT and not block.mostly_linked:
+            held[block.doubtful] += len(block.text)
+    for element in range(len(outer) - 1, 0, -1):
+        held[outer[element]] += held[element]
+    kept = [True] * len(outer)
+    for element in range(1, len(outer)):
+        kept[element] = kept[outer[element]] and held[element] >= LONG
+    return [b for b in page if kept[b.doubtful]]
 
 
 def blocks(html: str) -> list[Block]:
@@ -179,15 +189,14 @@ def blocks(html: str) -> list[Block]:
     parts: list[str] = []
     linked = at = in_link = content = place = places = breaks = 0
     opened, skipped = _OpenElements(), -1  # the place of the excluded element among the open ones
-    doubtful: list[int] = []  # the places of the elements with a hint, and their numbers
-    numbers: tuple[int, ...] = ()
-    hints = 0
+    doubtful: list[tuple[int, int]] = [(-1, 0)]  # places and numbers of the open elements with a hint
+    outer = [0]  # for each number, that of the next such element around it
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, linked, place, numbers))
+            found.append(Block(text, linked, place, doubtful[-1][1]))
         parts.clear()
         linked = 0
 
@@ -221,11 +230,10 @@ def blocks(html: str) -> list[Block]:
         if enters or len(opened.tags) <= skipped:
             skipped = -1  # an element that was never closed does not hide the article
         hidden, size = skipped >= 0, len(opened.tags)
-        if doubtful and size <= doubtful[-1]:
+        if size <= doubtful[-1][0]:
             close()
-            while doubtful and size <= doubtful[-1]:
+            while size <= doubtful[-1][0]:
                 doubtful.pop()
-            numbers = numbers[:len(doubtful)]
         holds = not ends and tag not in VOID and not (piece["attributes"].endswith("/") and (tag == "svg" or opened.places["svg"]))
         if holds:
             opened.push(tag)
@@ -251,13 +259,12 @@ def blocks(html: str) -> list[Block]:
             close()
             if excluded:
                 skipped = size
-            elif len(doubtful) < MOST_HINTS:
-                hints += 1
-                doubtful.append(size)
-                numbers += (hints,)
+            else:
+                outer.append(doubtful[-1][1])
+                doubtful.append((size, len(outer) - 1))
     read(len(html))
     close()
-    return _without_doubtful(found)
+    return _without_doubtful(found, outer)
 
 
 def _stop_share(text: str) -> float:
@@ -265,55 +272,63 @@ def _stop_share(text: str) -> float:
     return sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
 
 
-def _first_verdict(block: Block, stops: float | None, fits: bool) -> bool | None:
+def _first_verdicts(page: list[Block]) -> list[bool | None]:
     """True for text, False for boilerplate, None where a block alone does not tell.
 
-    ``stops`` is the block's share of stop words, None for mostly linked blocks. ``fits`` says that the stop words are
-    those of the page's language; where they are not, length stands in for them.
+    Where the stop words are not those of the page's language, length stands in for them.
     """
-    if stops is None:
-        return False
-    size = len(block.text)
-    if block.place or size >= SHORT and (not fits or stops >= MANY_STOPS):
-        return True
-    if size >= LONG:
-        return stops >= SOME_STOPS
-    return None
+    shares = [0.0 if b.mostly_linked or len(b.text) < SHORT else _stop_share(b.text) for b in page]
+    sizes = [0 if b.mostly_linked or len(b.text) < SHORT else len(b.text) for b in page]
+    fits = sum(n * share for n, share in zip(sizes, shares)) >= FITTING_STOPS * sum(sizes)
+    inside = sum(n for n, b in zip(sizes, page) if b.place)
+    only_inside = inside > 0 and 2 * inside >= sum(sizes)
+    verdicts: list[bool | None] = []
+    run = 0  # mostly linked blocks in a row
+    for block, stops in zip(page, shares):
+        run = run + 1 if block.mostly_linked else 0
+        if not block.place and (only_inside or block.mostly_linked):
+            verdict = False
+        elif block.mostly_linked:
+            verdict = False if run >= MENU else None
+            if run == MENU:
+                verdicts[1 - MENU:] = [False] * (MENU - 1)
+        elif block.place or len(block.text) >= SHORT and (not fits or stops >= MANY_STOPS):
+            verdict = True
+        else:
+            verdict = stops >= SOME_STOPS if len(block.text) >= LONG else None
+        verdicts.append(verdict)
+    return verdicts
+
+
+def settle(verdicts: list[bool | None]) -> list[bool]:
+    """Give each undecided block the verdict of the nearest decided one, the better one if two are equally near.
+
+    Where no block is surely text, the undecided ones are.
+    """
+    if True not in verdicts:
+        return [verdict is None for verdict in verdicts]
+    far = len(verdicts)
+    gaps = {True: [far] * far, False: [far] * far}  # to the nearest block with each verdict
+    for kind, found in gaps.items():
+        for order in (range(far), range(far - 1, -1, -1)):
+            gap = far
+            for i in order:
+                gap = 0 if verdicts[i] is kind else gap + 1
+                found[i] = min(found[i], gap)
+    return [good <= bad for good, bad in zip(gaps[True], gaps[False])]
 
 
 def main_text(html: str) -> str:
     """The blocks of the article, joined by a line feed.
 
-    In a content element, all blocks but mostly linked ones are text, as the elements of other kinds are gone already.
-    Elsewhere the first pass judges each block by length, links and stop words, and in the second an undecided block takes
-    the verdict of the nearest decided block, the better one if two are equally near. Few stop words speak against a
-    block only on pages that use many: the list has four languages, and a page in another one is not boilerplate.
-    Where no block of the page is surely text, the undecided ones are.
+    The first pass judges each block by length, links and stop words. In the second, an undecided block takes the verdict of
+    the nearest decided one. In a content element (article or main), where elements of other kinds are gone already, only
+    menus of links are boilerplate and single linked blocks are undecided. If such elements hold half of the page's longer
+    text or more, they are the article, and nothing outside them is. Few stop words speak against a block only on pages that
+    use many: the list has four languages, and a page in another one is not boilerplate.
     """
     page = blocks(html)
-    shares = [None if b.linked > MANY_LINKS * len(b.text) else _stop_share(b.text) if len(b.text) >= SHORT else 0.0 for b in page]
-    sizes = [len(b.text) if share is not None and len(b.text) >= SHORT else 0 for b, share in zip(page, shares)]
-    fits = sum(n * share for n, share in zip(sizes, shares) if n) >= FITTING_STOPS * sum(sizes)
-    first = [_first_verdict(b, share, fits) for b, share in zip(page, shares)]
-    if True not in first:
-        return "\n".join(b.text for b, verdict in zip(page, first) if verdict is None)
-    outside = [i for i, b in enumerate(page) if not b.place]
-    before: dict[int, tuple[int, bool]] = {}
-    last = None
-    for i in outside:
-        if first[i] is not None:
-            last = i, first[i]
-        elif last:
-            before[i] = last
-    last = None
-    verdicts = list(first)
-    for i in reversed(outside):
-        if first[i] is not None:
-            last = i, first[i]
-        else:
-            near = [(abs(i - j), not good) for j, good in filter(None, (before.get(i), last))]
-            verdicts[i] = not min(near)[1] if near else True
-    return "\n".join(b.text for b, verdict in zip(page, verdicts) if verdict)
+    return "\n".join(b.text for b, good in zip(page, settle(_first_verdicts(page))) if good)
 
 
 def _extract(html: bytes) -> tuple[str, int]:

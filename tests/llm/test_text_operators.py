@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from mothcast.llm import quality_classifier, quality_rules
+from mothcast.llm import html_text, quality_classifier, quality_rules
 from mothcast.llm.html_text import extract_text, main_text
 from mothcast.llm.license_scan import PHRASES, scan_licenses, summarise
 from mothcast.llm.quality_classifier import score_quality
@@ -166,7 +166,36 @@ CHINESE = "河水在夜里上涨，居民把东西搬到楼上。" * 12
 def test_main_text_in_a_language_without_stop_words(paragraphs, element):
     byline = "<p><a href=/a>Anna</a></p>"
     html = f"<{element}>{byline}{''.join(f'<p>{p}</p>' for p in paragraphs)}{byline}</{element}>"
-    assert main_text(html) == "\n".join(paragraphs)
+    # an article's own lines stay, linked or not; elsewhere nothing tells a linked line from a menu
+    assert main_text(html) == "\n".join(["Anna", *paragraphs, "Anna"] if element == "article" else paragraphs)
+
+
+def test_only_the_article_is_text_where_the_page_names_it():
+    outside = f"<div>Home News Sport</div><div>{ARTICLE * 2} We store your data.</div>"
+    inner = f"<h2><a href=/r>The river</a></h2><p>{ARTICLE * 4}</p><ul><li>By boat<li><a href=/s>Source: the town</a></ul><p>{ARTICLE}</p>"
+    text = "\n".join(["The river", ARTICLE * 4, "By boat", "Source: the town", ARTICLE])
+    assert main_text(f"{outside}<article>{inner}</article><div>Copyright 2020 Example Ltd</div>") == text
+    menu = "".join(f"<li><a href=/{i}>Story {i}</a>" for i in range(5))
+    assert main_text(f"<article>{inner}<ul>{menu}</ul></article>") == text
+    # teasers in article elements beside the text do not replace it
+    assert main_text(f"<article>More</article><div><p>{ARTICLE * 4}</p></div>") == f"More\n{ARTICLE * 4}"
+
+
+@pytest.mark.parametrize("depth", [1, 31, 32, 33, 500])
+def test_hints_count_at_any_depth(depth):
+    box = "<div class='share-this-story'>Tell a friend</div>"
+    html = f"{'<div class=social-story>' * depth}<p>{ARTICLE * 3}</p>{box}{'</div>' * depth}"
+    assert main_text(html) == ARTICLE * 3
+
+
+def test_undecided_blocks_follow_the_nearest_decided_one():
+    draw = random.Random(7)
+    for _ in range(500):
+        first = draw.choices([True, False, None], [1, 1, 4], k=draw.randint(0, 30))
+        decided = [i for i, verdict in enumerate(first) if verdict is not None]
+        expected = [first[min(decided, key=lambda j: (abs(i - j), not first[j]))] if True in first else verdict is None
+                    for i, verdict in enumerate(first)]
+        assert html_text.settle(first) == expected
 
 
 def test_few_stop_words_speak_against_a_block_of_an_english_page():
