@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from mothcast.sources.sinks import path_exists
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] | str = ()) -> None:
     """Write one batch's changed rows, replacing a previous attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    df.write.mode("overwrite").partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by)).parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -8,7 +8,9 @@
 * Forecast responses: the same with one winner per municipality.
 * Captures: each batch is appended to a capture store; pressure and labels are
   recomputed only for the capture days within 3 capture days of a new row, the only
-  ones a late row can change, with 6 capture days of context on each side.
+  ones a late row can change, with 6 capture days of context on each side. The store is
+  kept by month, and an index of capture days tells which months hold these days, so a
+  batch reads no others.
 
 Invalid responses go to a quarantine table through an exactly-once file sink.
 Everything is kept under one folder per stream inside the session's checkpoint
@@ -39,6 +41,8 @@ FORECAST_VERSION_SCHEMA = "municipality_id bigint, request_id bigint, batch_id i
 # Capture days around a new row whose pressure or label can change, and the context they need.
 AFFECTED = 3
 CONTEXT = 6
+STORE_SCHEMA = "capture_id bigint, trap_id bigint, day date, moths bigint, month string, batch_id int"
+CAPTURE_DAY_SCHEMA = "municipality_id bigint, day date, batch_id int"
 PRESSURE_SCHEMA = "capture_id bigint, municipality_id bigint, day date, pressure int, label int, batch_id int"
 
 
@@ -179,28 +183,31 @@ def start_capture_stream(spark: SparkSession, source_path: str, traps: DataFrame
                          name_filter: str | None = None):
     """Start the capture stream: store new rows, recompute the touched municipalities."""
     src = _source(spark, source_path, schemas.CAPTURES, files_per_trigger, name_filter)
-    store = f"{root}/store"
+    store, index = f"{root}/store", f"{root}/days"
     out = f"{root}/pressure"
     trap_map = traps.where(F.col("municipality_id").isNotNull()).select("trap_id", "municipality_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch.select("capture_id", "trap_id", "day", "moths"), store, batch_id)
-        stored = changelog.read_batches(spark, store).where(F.col("batch_id") <= batch_id).drop("batch_id") \
-            .dropDuplicates(["capture_id"]).join(trap_map, "trap_id").where(F.col("day").isNotNull())
-        new = spark.read.parquet(f"{store}/batch_id={int(batch_id)}").join(trap_map, "trap_id") \
-            .where(F.col("day").isNotNull())
+        batch = batch.select("capture_id", "trap_id", "day", "moths").where(F.col("day").isNotNull())
+        changelog.write_batch(batch.withColumn("month", F.date_format("day", "yyyy-MM")), store, batch_id, partition_by="month")
+        new = batch.join(trap_map, "trap_id").select("municipality_id", "day").distinct()
+        changelog.write_batch(new, index, batch_id)
         # A new row changes pressure and labels at most 3 rows away; each day holds at least one
         # row, so the days within 3 capture days are recomputed with 6 days of context around.
-        days = stored.select("municipality_id", "day").distinct().withColumn(
+        known = changelog.read_batches(spark, index, CAPTURE_DAY_SCHEMA).where(F.col("batch_id") <= batch_id)
+        days = known.select("municipality_id", "day").distinct().withColumn(
             "_i", F.row_number().over(Window.partitionBy("municipality_id").orderBy("day")))
-        touched = new.select("municipality_id", "day").distinct().join(days, ["municipality_id", "day"])
+        touched = known.where(F.col("batch_id") == batch_id).select("municipality_id", "day").join(days, ["municipality_id", "day"])
         reach = touched.select("municipality_id", "_i", F.explode(F.sequence(F.lit(-CONTEXT), F.lit(CONTEXT)))
                                .alias("_off")).select("municipality_id", (F.col("_i") + F.col("_off")).alias("_i"),
                                                       (F.abs("_off") <= AFFECTED).alias("_emit"))
-        scope = days.join(reach, ["municipality_id", "_i"]).groupBy("municipality_id", "day").agg(
-            F.max("_emit").alias("_emit"))
-        rows = stored.join(scope.select("municipality_id", "day"), ["municipality_id", "day"], "left_semi") \
-            .select("capture_id", "trap_id", "day", "moths")
+        scope = sinks.materialise(days.join(reach, ["municipality_id", "_i"]).groupBy("municipality_id", "day").agg(
+            F.max("_emit").alias("_emit")), "capture-days")
+        months = [r["month"] for r in scope.select(F.date_format("day", "yyyy-MM").alias("month")).distinct().collect()]
+        stored = changelog.read_batches(spark, store, STORE_SCHEMA).where(F.col("month").isin(months) & (F.col("batch_id") <= batch_id))
+        rows = (stored.dropDuplicates(["capture_id"]).join(trap_map, "trap_id")
+                .join(scope.select("municipality_id", "day"), ["municipality_id", "day"], "left_semi")
+                .select("capture_id", "trap_id", "day", "moths"))
         series = cap.capture_series(rows, traps).join(
             scope.where("_emit").select("municipality_id", "day"), ["municipality_id", "day"], "left_semi")
         changelog.write_batch(series.select("capture_id", "municipality_id", "day", "pressure", "label"), out,
