@@ -110,7 +110,7 @@ def serving_features(weather: DataFrame, municipalities: DataFrame, forecasts: D
     lags are NULL, or 0 with ``fill_missing_lags``.
     """
     year_start = F.make_date(F.year(day), F.lit(1), F.lit(1))
-    days = weather_days(weather).where((F.col("day") >= year_start) & (F.col("day") <= day))
+    days = weather_days(weather.where((F.col("day") >= year_start) & (F.col("day") <= day)))
     pheno = wx.trailing_means(wx.phenology(days), measures=CLIMATE_MEANS, suffix="_now")
 
     # Life-stage frames anchored on the scoring day: [day - a, day - b] over this year's rows.

@@ -1,7 +1,7 @@
 """Named jobs over a folder of tables.
 
 Each job takes ``(spark, tables_dir)`` plus keyword parameters and returns a DataFrame;
-nothing is collected. Jobs that change a table return the table after the change and,
+nothing is collected. ``tables_dir`` is a folder or ``catalog:<database>``. Jobs that change a table return the table after the change and,
 given an output path, commit it with :mod:`mothcast.sources.snapshots`, which also reads it.
 
 Defaults that depend on "today" are taken from the data: the run day is the landing day
@@ -301,7 +301,7 @@ def complete_station_temperatures(spark: SparkSession, tables_dir: str) -> DataF
 def feature_standardisation(spark: SparkSession, tables_dir: str, day="2024-07-01") -> DataFrame:
     """Z-scores (population deviation) of one day's station weather."""
     cols = ["t_max", "t_mean", "t_min", "rh_mean", "radiation", "wind_mean"]
-    w = weather_days(Tables(spark, tables_dir).weather).where(F.col("day") == _day(day))
+    w = weather_days(Tables(spark, tables_dir).weather.where(F.col("day") == _day(day)))
     return standardise(w.select("station_id", *cols), cols, prefix="z_").select(
         "station_id", *[f"z_{c}" for c in cols])
 

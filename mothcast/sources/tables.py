@@ -7,7 +7,7 @@ the scan, and NaN measurements are turned into SQL NULL on entry.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,9 @@ from mothcast import schemas
 from mothcast.sources import snapshots
 from mothcast.sources.sinks import path_exists
 
+#: Start of a root that names a catalog database instead of a folder.
+CATALOG = "catalog:"
+
 
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
@@ -33,9 +36,15 @@ def _null_nan(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` with its declared schema; doubles have NaN as NULL."""
+    """Read table ``name`` with its declared schema; doubles have NaN as NULL.
+
+    ``root`` is a folder, or ``catalog:<database>`` for tables of a catalog.
+    """
     schema = schemas.TABLES.get(name)
-    df = snapshots.read(spark, table_path(spark, root, name))
+    if root.startswith(CATALOG):
+        df = spark.table(f"`{root.removeprefix(CATALOG)}`.`{name}`")
+    else:
+        df = snapshots.read(spark, table_path(spark, root, name))
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return _null_nan(df)
@@ -60,11 +69,28 @@ class Tables:
 def weather_days(weather: DataFrame) -> DataFrame:
     """Weather with repeated (station_id, day) rows counted once.
 
-    Repeats are exact copies, so one row per key is kept. The rows are hash-partitioned
-    by station first: that one exchange serves the de-duplication, every window by
-    station or (station, year) and joins on station_id downstream.
+    Repeats are exact copies, so any of them is kept. The window's exchange by station serves every later window by station
+    or (station, year) and joins on station_id. A table bucketed by station needs none, see :func:`publish_tables`.
+    """
+    before = F.lag("day").over(Window.partitionBy("station_id").orderBy("day"))
+    return weather.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.col("day"))).drop("_before")
+
+
+def publish_tables(spark: SparkSession, root: str, database: str, buckets: int = 200) -> None:
+    """Save the tables of the folder ``root`` in a catalog database, which must not have them yet.
+
+    Weather is bucketed by station and sorted by day, so that jobs over ``catalog:<database>`` start their windows without
+    moving it between executors. A bucket should fit into a task.
     """
-    return weather.repartition("station_id").dropDuplicates(["station_id", "day"])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in schemas.TABLES:
+        if path_exists(spark, table_path(spark, root, name)):
+            table = read_table(spark, root, name)
+            writer = table.write
+            if name == "weather":
+                # one task per bucket, so each bucket is one file
+                writer = table.repartition(buckets, "station_id").write.bucketBy(buckets, "station_id").sortBy("station_id", "day")
+            writer.format("parquet").saveAsTable(f"`{database}`.`{name}`")
 
 
 def day_lit(day) -> Column:

@@ -1,10 +1,12 @@
 """Plan checks: no row-at-a-time Python, no unpartitioned window over a fact table, pushed filters."""
 
 import re
+import uuid
 
 import pytest
 
 from mothcast.plans import jobs
+from mothcast.sources.tables import publish_tables
 from tests.conftest import data_dir
 
 FACT_QUERIES = ["trap_pressure", "risk_labels", "trap_pressure_per_trap", "worst_trap_per_day", "capture_lags",
@@ -40,3 +42,18 @@ def test_feature_tables_read_their_sources_few_times(spark, name, weather, captu
     plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Relation \[station_id#\d+L?,day", plan)) == weather
     assert len(re.findall(r"Relation \[capture_id#", plan)) <= captures
+
+
+def test_station_windows_over_bucketed_weather_move_no_rows(spark):
+    folder, database = data_dir("sf0.001"), f"orchard_{uuid.uuid4().hex}"
+    publish_tables(spark, folder, database, buckets=4)
+    for name in ("phenology_daily", "trailing_weather_means", "leading_weather_means", "life_stage_means"):
+        out = getattr(jobs, name)(spark, f"catalog:{database}")
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "Window" in plan and "Exchange" not in plan, plan
+        assert sorted(map(str, out.collect())) == sorted(map(str, getattr(jobs, name)(spark, folder).collect()))
+
+
+def test_a_day_filter_is_pushed_below_the_removal_of_repeats(spark):
+    for name in ("feature_standardisation", "serving_features"):
+        assert re.search(r"PushedFilters: \[[^\]]*\(day,", _plan(spark, name))
