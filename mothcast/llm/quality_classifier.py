@@ -136,10 +136,14 @@ def fit(labelled: DataFrame, texts: DataFrame) -> Model:
         return constant
     ratios = log_count_ratios(labelled)
 
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(text=[features(text).astype(np.int32).tobytes() for text in batch["text"]])
+
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, parts = [], []
         for batch in batches:
-            rows += map(features, batch["text"])
+            rows += [np.frombuffer(found, np.int32) for found in batch["text"]]
             parts.append(batch[["key", "label", "rows"]])
         if not rows:
             return
@@ -160,7 +164,9 @@ def fit(labelled: DataFrame, texts: DataFrame) -> Model:
         slope, offset = _calibrated(np.array([model.margin(rows[i]) for i in np.flatnonzero(held)]), label[held], stands_for[held])
         yield pd.DataFrame({"weights": [weights.tobytes()], "slope": [slope], "offset": [offset]})
 
-    fitted = (fitting_sample(labelled, texts).withColumn("text", F.col("text").cast("binary")).repartition(1)
+    # the single task gets feature numbers, at most BUCKETS of a text, however long it is
+    fitted = (fitting_sample(labelled, texts).withColumn("text", F.col("text").cast("binary"))
+              .mapInPandas(describe, "key long, label int, rows long, text binary").repartition(1)
               .mapInPandas(learn, "weights binary, slope double, offset double").collect())
     if not fitted:
         return constant

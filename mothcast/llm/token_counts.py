@@ -15,8 +15,8 @@ from mothcast.llm.texts import map_texts
 
 #: Words, and marks between them, each taken as one word.
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]")
-#: Words whose counts a task remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Words whose counts a task remembers before it starts afresh, and bytes of the longest word that it remembers.
+REMEMBERED, LONGEST = 500_000, 48
 
 
 class Automaton:
@@ -66,14 +66,16 @@ class Automaton:
 
 
 class _Counts(dict):
-    """Piece counts by word; a missing word goes through the automaton."""
+    """Piece counts by word; a missing word goes through the automaton. Long ones, such as lines without spaces, always do."""
 
     def __init__(self, automaton: Automaton):
         super().__init__()
         self.automaton = automaton
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = n = self.automaton.count(b" " + word)
+        n = self.automaton.count(b" " + word)
+        if len(word) <= LONGEST:
+            self[word] = n
         return n
 
 

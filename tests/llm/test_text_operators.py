@@ -240,3 +240,13 @@ def test_a_rare_label_is_learnt_among_many_texts_and_copies(spark, monkeypatch):
     assert len({(r.key, r.label) for r in sample}) == len(sample) <= 120
     assert {r.text for r in sample if r.label == 0} == set(bad)
     assert all(r.rows == good.count(r.text) for r in sample if r.label == 1)
+
+
+def test_long_words_are_counted_but_not_remembered(spark):
+    from mothcast.llm import token_counts
+
+    counts = token_counts._Counts(Automaton([b" ab", b"cd"]))
+    assert counts[b"ab"] == 1 and counts[b"ab" + b"cd" * 500] == 501 and set(counts) == {b"ab"}
+    table = documents(spark, ["one"])
+    assert count_tokens(table.where("false")).count() == extract_text(table.selectExpr("doc_id as page_id", "text as url", "text as html").where("false")).count() == 0
+    assert scan_licenses(table.where("false")).count() == 0
