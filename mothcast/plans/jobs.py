@@ -424,6 +424,23 @@ def capture_delete(spark: SparkSession, tables_dir: str, ids: DataFrame, capture
     return snapshots.read(spark, captures_path)
 
 
+def reference_station_repair(spark: SparkSession, tables_dir: str, since="2024-06-01",
+                             municipalities_path: str | None = None) -> DataFrame:
+    """The municipalities table with a working reference station wherever there is one, so that all get risk scores.
+
+    A station works if it has weather from ``since`` on. With ``municipalities_path`` the table there is repaired.
+    """
+    t = Tables(spark, tables_dir)
+    repair = lambda rows: mt.repair_reference_stations(rows, t.stations, t.station_distances, t.weather, _day(since))
+    if municipalities_path is None:
+        return repair(t.municipalities)
+    stored = snapshots.read(spark, municipalities_path)
+    moved = sinks.materialise(repair(stored).exceptAll(stored).select("municipality_id"), "repaired")
+    if not moved.isEmpty():
+        snapshots.change(spark, municipalities_path, lambda rows: rows.join(moved, "municipality_id", "left_semi"), repair)
+    return snapshots.read(spark, municipalities_path)
+
+
 def station_lookup(spark: SparkSession, tables_dir: str, station_ids: DataFrame | None = None) -> DataFrame:
     """The stations of ``station_ids`` (station_id), by default of all that responses have landed for."""
     t = Tables(spark, tables_dir)

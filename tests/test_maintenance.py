@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mothcast import schemas
 from mothcast.operators import maintenance as mt
 from mothcast.plans import jobs
+from mothcast.sources import snapshots
 from mothcast.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -97,3 +98,27 @@ def test_forecast_replace_keeps_failed_municipalities(spark):
         new.select("municipality_id").distinct(), "municipality_id", "left_anti").count() == 0
     assert out.count() == untouched.count() + new.count()
     assert out.groupBy("municipality_id", "day").count().where("count > 1").count() == 0
+
+
+def test_reference_stations_are_repaired_once(spark, scratch_dir):
+    folder, target = data_dir("sf0.01"), os.path.join(scratch_dir, "municipalities")
+    stored = read_table(spark, folder, "municipalities")
+    stored.write.parquet(target)
+    since = "2024-07-05"  # many stations lag behind that day
+    expected = sorted(map(str, jobs.reference_station_repair(spark, folder, since).collect()))
+    assert expected != sorted(map(str, stored.collect()))
+    lists = []
+    for _ in range(2):
+        assert sorted(map(str, jobs.reference_station_repair(spark, folder, since, municipalities_path=target).collect())) == expected
+        lists.append(snapshots._names(spark, target))
+    assert lists[0] == lists[1] and len(lists[0]) == 1
+
+
+def test_a_municipality_without_a_working_station_keeps_its_own(spark):
+    municipalities = spark.createDataFrame([(1, 10), (2, None), (3, 12), (4, 99)], "municipality_id long, station_id long")
+    stations = spark.createDataFrame([(10,), (11,), (12,), (13,)], "station_id long")
+    weather = _weather(spark, [(11, D(2024, 6, 1), 1), (12, D(2024, 7, 1), 1), (13, D(2024, 7, 1), 1), (10, D(2024, 5, 31), 1), (99, D(2024, 7, 1), 1)])
+    distances = spark.createDataFrame([(1, 13, 5.0), (1, 11, 5.0), (1, 10, 1.0), (1, 12, None), (3, 11, 0.1), (4, 10, 2.0)],
+                                      "municipality_id long, station_id long, distance_km double")
+    out = mt.repair_reference_stations(municipalities, stations, distances, weather, F.lit("2024-06-01").cast("date"))
+    assert sorted((r[0], r[1]) for r in out.collect()) == [(1, 11), (2, None), (3, 12), (4, 99)]
