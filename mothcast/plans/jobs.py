@@ -20,6 +20,8 @@ from mothcast.operators import maintenance as mt
 from mothcast.operators import reports as rp
 from mothcast.operators import weather as wx
 from mothcast.operators.asof import asof_join
+from mothcast.operators.bulletin import grower_bulletin as write_bulletin
+from mothcast.operators.flights import generation_flights as match_flights
 from mothcast.operators.gap_filling import complete_temperatures
 from mothcast.operators.generation_outlook import next_generation
 from mothcast.operators.outcomes import prediction_outcomes as judge_predictions
@@ -292,6 +294,18 @@ def next_generation_forecast(spark: SparkSession, tables_dir: str, run_day=None)
     return next_generation(weather_days(t.weather), t.municipalities, t.forecasts, F.year(_run_day(t, run_day)))
 
 
+def generation_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many moths each generation brought to the traps, and at which accumulated heat they flew."""
+    t = Tables(spark, tables_dir)
+    return match_flights(weather_days(t.weather), t.municipalities, t.captures, t.traps)
+
+
+def grower_bulletin(spark: SparkSession, tables_dir: str, run_day=None) -> DataFrame:
+    """Each municipality's latest risk, since when it has lasted, last week's catches and the next moth generation."""
+    t = Tables(spark, tables_dir)
+    return write_bulletin(t.predictions, t.municipalities, t.captures, t.traps, next_generation_forecast(spark, tables_dir, run_day))
+
+
 def complete_station_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every station's daily temperatures without gaps, missing ones estimated from the nearest station."""
     t = Tables(spark, tables_dir)

@@ -31,6 +31,7 @@ KEYS = {
     "life_stage_means": ["station_id", "day"], "recent_climate_summary": ["municipality_id"],
     "last_station_readings": ["station_id", "rank"], "weather_gap_report": ["station_id", "gap_start"],
     "stale_station_report": ["station_id"], "nearest_stations": ["municipality_id", "rank"],
+    "generation_flights": ["municipality_id", "year", "generation"],
     "feature_standardisation": ["station_id"], "reference_station_repair": ["municipality_id"],
     "station_distance_audit": ["municipality_id", "station_id"], "capture_double_entries": ["trap_id", "day", "moths"],
 }
