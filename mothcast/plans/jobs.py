@@ -27,6 +27,7 @@ from mothcast.operators.generation_outlook import next_generation
 from mothcast.operators.outcomes import prediction_outcomes as judge_predictions
 from mothcast.operators.sampling import oversample, rebalance
 from mothcast.operators.scaling import standardise
+from mothcast.plans import backfill
 from mothcast.plans import features as ft
 from mothcast.plans import model as risk_model
 from mothcast.plans import prediction as pr
@@ -580,6 +581,25 @@ def prediction_replace(spark: SparkSession, tables_dir: str, day, batch: DataFra
     return snapshots.read(spark, predictions_path)
 
 
+def prediction_backfill(spark: SparkSession, tables_dir: str, first_day="2024-04-01", last_day="2024-07-14",
+                        model_dir: str | None = None, predictions_path: str | None = None) -> DataFrame:
+    """Risk scores of the capture days from ``first_day`` to ``last_day`` that have none yet, from what was known then.
+
+    With ``predictions_path`` they are added to the table there, all at once. Only days without scores in it are scored, so
+    it can be repeated, also after a stop.
+    """
+    t = Tables(spark, tables_dir)
+    stored = t.predictions if predictions_path is None else snapshots.read(spark, predictions_path)
+    days = backfill.missed_days(t.captures, stored, _day(first_day), _day(last_day))
+    if not days:
+        return spark.createDataFrame([], "municipality_id long, day date, probability double, detected int, risk int")
+    scores = backfill.score_past_days(t.weather, t.municipalities, t.captures, t.traps, _ensure_model(spark, tables_dir, model_dir), days)
+    if predictions_path is not None:
+        scores = sinks.materialise(scores, "backfill")
+        snapshots.append(scores, predictions_path, split_by="day")
+    return scores
+
+
 def daily_cycle(spark: SparkSession, tables_dir: str, store_dir: str | None = None, model_dir: str | None = None,
                 run_day=None) -> DataFrame:
     """The morning run: load the landed weather and forecasts, then score every municipality from the updated tables.
