@@ -30,6 +30,7 @@ from mothcast.operators.scaling import standardise
 from mothcast.plans import backfill
 from mothcast.plans import features as ft
 from mothcast.plans import model as risk_model
+from mothcast.plans import model_checks
 from mothcast.plans import prediction as pr
 from mothcast.sources import sinks, snapshots
 from mothcast.sources.forecast_payloads import ingest_forecast_payloads
@@ -530,6 +531,16 @@ def model_evaluation(spark: SparkSession, tables_dir: str, cutoff=None, model_di
     return risk_model.evaluate(training, _day(cutoff), model_dir, seed=seed)
 
 
+def model_tuning(spark: SparkSession, tables_dir: str, last_day="2024-07-08", depths=model_checks.DEPTHS, seed: int = 42) -> DataFrame:
+    """Which forest depth scores seasons best that it hasn't seen, from the training rows up to ``last_day``."""
+    return model_checks.tune_depth(training_set(spark, tables_dir), _day(last_day), depths, seed=seed)
+
+
+def risk_drivers(spark: SparkSession, tables_dir: str, cutoff="2024-01-01", last_day="2024-07-08", seed: int = 42) -> DataFrame:
+    """Which groups of inputs the risk model relies on, for the rows from ``cutoff`` to ``last_day``."""
+    return model_checks.input_losses(training_set(spark, tables_dir), _day(cutoff), _day(last_day), seed=seed)
+
+
 def _ensure_model(spark: SparkSession, tables_dir: str, model_dir: str | None) -> str:
     model_dir = model_dir or default_model_dir(spark, tables_dir)
     if not risk_model.exists(spark, model_dir):
