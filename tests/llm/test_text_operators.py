@@ -46,6 +46,25 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert keep_good(table.where("false")).count() == 0
 
 
+def passes(text: str) -> bool:
+    n, chars, symbols, lines, repeated = counts(text)
+    words, small, capital = re.findall(r"[^\x20\x09-\x0D]+", text), len(re.findall("[a-z]", text)), len(re.findall("[A-Z]", text))
+    return not (n < 50 or 2 * repeated > n or 10 * symbols > n or 10 * capital > 7 * (small + capital)
+                or (lines >= 3 and 10 * lines > 3 * len(text.split("\n"))) or 5 * sum(a == b for a, b in zip(words, words[1:])) > n
+                or chars < 2 * n or chars > 20 * n)
+
+
+def test_verdicts_match_brute_force(spark):
+    """Each text has one fault in a varying share of its words, so that many lie near a limit."""
+    draw = random.Random(12)
+    faults = [str.upper, lambda w: w + "|", lambda w: w + "\n", lambda w: f"{w} {w}", lambda w: "x", lambda w: w * 9, lambda w: "\nsame\n"]
+    texts = [" ".join(fault(w) if draw.random() < share / 20 else w for w in prose(draw.random(), draw.randint(45, 90)).split())
+             for fault in faults for share in range(21)]
+    found = {r.doc_id: r.kept for r in judge(documents(spark, texts)).collect()}
+    assert found == {i: passes(text) for i, text in enumerate(texts)} and 20 < sum(found.values()) < len(texts) - 20
+    assert {r.doc_id for r in keep_good(documents(spark, texts)).collect()} == {i for i, kept in found.items() if kept}
+
+
 def test_cheap_strict_rules_come_first(spark):
     slow = quality_rules.Rule("slow", lambda text: sum(range(20_000)) < 0)
     strict = quality_rules.Rule("strict", lambda text: True)
@@ -105,6 +124,14 @@ def test_license_notices_with_edits(spark):
     assert notices == {0: [("apache-2.0", 2, 1)], 1: [("apache-2.0", 0, 1)], 2: [("gpl-3.0", 3, 0)], 3: [], 4: [("mit", 0, 2)]}
 
 
+def test_empty_tables(spark, tmp_path):
+    none = documents(spark, ["x"]).where("false")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    for result in (judge(none), count_tokens(none), summarise(scan_licenses(none)), extract_text(pages), score_quality(
+            none, spark.createDataFrame([], "doc_id long, quality int"))):
+        assert result.count() == 0 and result.columns
+
+
 ARTICLE = "The story of the day is that the river was high and it is not a surprise for the people who live by it."
 
 
