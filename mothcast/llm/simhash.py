@@ -78,7 +78,8 @@ def close_pairs(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     table = (fingerprints.select(F.col("fp").alias("v"), F.explode(held).alias("p"))
              .select("v", at("s").alias("s"), F.col("v").bitwiseAND(at("keep")).alias("key")))
     near = F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_bits
-    return probes.join(table, ["s", "key"]).where((F.col("u") < F.col("v")) | ~F.col("same")).where(near).select("u", "v")
+    # the exploded tables are many times larger than Spark estimates, so neither may be broadcast
+    return probes.join(table.hint("merge"), ["s", "key"]).where((F.col("u") < F.col("v")) | ~F.col("same")).where(near).select("u", "v")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -93,11 +94,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     prints = map_texts(rows, "text", Fingerprint(shingle_words), "fp long").checkpoint()
     nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
     linked = components(close_pairs(nodes.select("fp"), max_bits))
+    # joins on fingerprints and rows grow with the documents and stay off the driver
     placed = (nodes.join(linked, nodes.fp == linked.node, "left")
               .select("fp", "least", F.coalesce("component", "fp").alias("component")))
     least = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = placed.join(least, "component").select(F.col("fp").alias("of"), "component", "component_id")
-    return (prints.join(groups, F.col("fp") == F.col("of"), "left")
+    groups = placed.join(least.hint("merge"), "component").select(F.col("fp").alias("of"), "component", "component_id")
+    return (prints.join(groups.hint("merge"), F.col("fp") == F.col("of"), "left")
             .select("row_key", "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
                     "component_id", "component"))
 

@@ -73,3 +73,13 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == table.columns
     assert sorted((r.doc_id or -1) for r in kept.collect()) == [-1, 3, 4, 8]
     assert keep_one_per_group(table.where("false")).count() == 0
+
+
+def test_no_table_that_grows_with_the_documents_is_broadcast(spark):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "fp long")
+    docs = documents(spark, ["one text", "one text", "another text"])
+    for df in (close_pairs(prints, 2), near_duplicates(docs)):
+        assert "SortMergeJoin" in plan(df) and "BroadcastHashJoin" not in plan(df)
