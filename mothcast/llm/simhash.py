@@ -113,5 +113,5 @@ def keep_one_per_group(documents: DataFrame, shingle_words: int = 3, max_bits: i
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key"))
     kept = groups.groupBy("component").agg(first.alias("first")).select(F.col("first.row_key").alias("kept_key"))
     rows = documents.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("row_key"))
-    return (rows.join(kept, F.col("row_key") == F.col("kept_key"), "left_semi")
+    return (rows.join(kept.hint("merge"), F.col("row_key") == F.col("kept_key"), "left_semi")
             .dropDuplicates(["row_key"]).select("row.*"))

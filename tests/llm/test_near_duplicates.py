@@ -81,5 +81,5 @@ def test_no_table_that_grows_with_the_documents_is_broadcast(spark):
 
     prints = spark.createDataFrame([(1,), (3,), (1 << 40,)], "fp long")
     docs = documents(spark, ["one text", "one text", "another text"])
-    for df in (close_pairs(prints, 2), near_duplicates(docs)):
+    for df in (close_pairs(prints, 2), near_duplicates(docs), keep_one_per_group(docs)):
         assert "SortMergeJoin" in plan(df) and "BroadcastHashJoin" not in plan(df)
