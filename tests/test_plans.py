@@ -28,6 +28,11 @@ def test_no_python_udf_and_partitioned_windows(spark, name):
             assert not re.search(r"\], \[\], \[", line), line
 
 
+@pytest.mark.parametrize("name", ["phenology_daily", "trailing_weather_means", "life_stage_means"])
+def test_station_windows_share_one_sort(spark, name):
+    assert len(re.findall(r"\bSort \[", _plan(spark, name))) == 1
+
+
 def test_date_filter_reaches_the_scan(spark):
     plan = _plan(spark, "captures_by_municipality")
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(day", plan)
