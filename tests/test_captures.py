@@ -132,3 +132,34 @@ def test_neighbours_across_small_and_large_days(spark):
             for name, k in zip(names, offsets):
                 expected = series[at + k][1:] if 0 <= at + k < len(series) else None
                 assert r[name] == expected, (r, name)
+
+
+def test_daily_maxima_of_small_and_large_days(spark):
+    """They equal the maxima over all rows of the series, though only the ends of large days reach it."""
+    draw = random.Random(5)
+    days = [datetime.date(2022, 12, 1) + datetime.timedelta(days=2 * i) for i in range(30)]
+    sizes = [(trap, day, draw.choice([1, 2, 3, 5, 6, 7, 11, 12, 13, 40])) for trap in (1, 2, 3) for day in days]
+    rows = [(trap, day, draw.choice([0, 0, 0, 0, 1, 2, None])) for trap, day, n in sizes for _ in range(n)]
+    captures = spark.createDataFrame([(i, *r) for i, r in enumerate(draw.sample(rows, len(rows)))],
+                                     "capture_id long, trap_id long, day date, moths long")
+    traps = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 2)], "trap_id long, name string, municipality_id long")
+    names = ["year", "label", "pressure", "moths"]
+    expected = cap.capture_series(captures, traps).groupBy("municipality_id", "day").agg(*[F.max(c).alias(c) for c in names])
+    found = cap.worst_trap_per_day(captures, traps).select(expected.columns)
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_tasks_hold_a_bounded_number_of_captures(spark, monkeypatch):
+    monkeypatch.setattr(cap, "TASK_ROWS", 10)
+    captures = spark.range(95).selectExpr("id capture_id", "id % 5 trap_id", "date_add(date'2024-05-01', int(id % 30)) day", "1L moths")
+    traps = spark.range(5).selectExpr("id trap_id", "'x' name", "id municipality_id")
+    assert cap.worst_trap_per_day(captures, traps).rdd.getNumPartitions() == 10
+    assert cap.worst_trap_per_day(captures, traps).count() == 30
+
+
+def test_pressure_keeps_further_columns_of_a_row(spark):
+    """So that rows can be marked before they are spread, and needn't be joined with the marks again."""
+    captures = spark.range(9).selectExpr("id capture_id", "1L trap_id", "date_add(date'2024-05-01', int(id)) day", "2L moths")
+    traps = spark.createDataFrame([(1, "x", 7)], "trap_id long, name string, municipality_id long")
+    found = cap.pressure_and_label(cap.capture_rows(captures, traps).withColumn("late", F.col("capture_id") > 6))
+    assert [(r.pressure, r.late) for r in found.orderBy("capture_id").collect()] == [(0, False)] * 3 + [(3, False)] * 4 + [(3, True)] * 2
