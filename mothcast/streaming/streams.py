@@ -205,11 +205,10 @@ def start_capture_stream(spark: SparkSession, source_path: str, traps: DataFrame
             F.max("_emit").alias("_emit")), "capture-days")
         months = [r["month"] for r in scope.select(F.date_format("day", "yyyy-MM").alias("month")).distinct().collect()]
         stored = changelog.read_batches(spark, store, STORE_SCHEMA).where(F.col("month").isin(months) & (F.col("batch_id") <= batch_id))
-        rows = (stored.dropDuplicates(["capture_id"]).join(trap_map, "trap_id")
-                .join(scope.select("municipality_id", "day"), ["municipality_id", "day"], "left_semi")
-                .select("capture_id", "trap_id", "day", "moths"))
-        series = cap.capture_series(rows, traps).join(
-            scope.where("_emit").select("municipality_id", "day"), ["municipality_id", "day"], "left_semi")
+        # spread once by day: the copies of a row, the rows in scope and the neighbours within a day are all found there
+        rows = cap.capture_rows(stored.select("capture_id", "trap_id", "day", "moths"), traps).repartition("municipality_id", "day")
+        rows = rows.dropDuplicates(["municipality_id", "day", "trap_id", "capture_id"]).join(scope, ["municipality_id", "day"])
+        series = cap.pressure_and_label(rows).where("_emit")
         changelog.write_batch(series.select("capture_id", "municipality_id", "day", "pressure", "label"), out,
                               batch_id)
 
