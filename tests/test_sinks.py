@@ -1,10 +1,11 @@
 import datetime
 import os
+import time
 
 import pytest
 
 from mothcast.plans import jobs
-from mothcast.sources import snapshots
+from mothcast.sources import sinks, snapshots
 from mothcast.sources.tables import read_table
 from mothcast.streaming import changelog
 from tests.conftest import data_dir
@@ -88,3 +89,18 @@ def test_a_damaged_model_is_reported_not_replaced(spark, scratch_dir):
     with pytest.raises(Exception):
         jobs.model_scoring(spark, data_dir("sf0.001"), model_dir=model)
     assert os.listdir(model) == []
+
+
+def test_staged_results_leave_no_shuffle_files(spark):
+    def shuffled():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (blocks.apply(i).getName() for i in range(blocks.size())) if name.startswith("shuffle_")}
+
+    before = shuffled()
+    staged = sinks.materialise(spark.range(1000).repartition(3, "id"))
+    for _ in range(50):
+        if shuffled() <= before:
+            break
+        time.sleep(0.2)
+    assert shuffled() <= before and staged.count() == 1000
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
