@@ -33,6 +33,11 @@ def test_station_windows_share_one_sort(spark, name):
     assert len(re.findall(r"\bSort \[", _plan(spark, name))) == 1
 
 
+def test_training_averages_each_week_once(spark):
+    plan = jobs.training_set(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"avg\(t_min#\d+\) windowspecdefinition", plan)) == 1
+
+
 def test_date_filter_reaches_the_scan(spark):
     plan = _plan(spark, "captures_by_municipality")
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(day", plan)
